@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from simtide.functions import vectors as V
 from simtide.functions.keyed_random import keyed_uniform
-from simtide.operators import neighbors, triples
-from simtide.session import read_table
+from simtide.operators import neighbors, quality, triples
+from simtide.session import job_dir, read_table
 from simtide.sources import closes as C
+from simtide.sources import versioned
 
 SEED = 42
 
@@ -174,3 +175,91 @@ def series_nearest_neighbors(spark: SparkSession, root: str, k: int = 5) -> Data
     """For every usable series, the ``k`` most similar others by cosine."""
     vectors, n = _vectors(spark, root)
     return neighbors.nearest_neighbors(vectors, n, k)
+
+
+def close_series_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: missing days, NULL/NaN closes, corrections, repeats and usability."""
+    return quality.close_quality(_loads(spark, root))
+
+
+def apply_close_loads(spark: SparkSession, table: str, loads: DataFrame) -> DataFrame:
+    """Merge ``loads`` into the curated close table at ``table`` and return the new version."""
+    merged = quality.merge_closes(versioned.read_latest(spark, table), loads)
+    version = versioned.write_next(merged, table)
+    return spark.read.parquet(f"{table}/version={version}")
+
+
+def close_revision_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the close loads into a fresh curated table keyed by (symbol_id, trade_date)."""
+    return apply_close_loads(spark, job_dir(spark, "close_revision_merge"), _loads(spark, root))
+
+
+def wide_closes(loads: DataFrame, symbols: DataFrame) -> DataFrame:
+    """A row per trading date and a column per ticker holding the latest close.
+
+    Symbols without a ticker get a ``symbol_<id>`` column. The column list is one
+    name per symbol, which the pivot needs up front.
+    """
+    latest = C.latest_closes(loads)
+    names = (
+        latest.select("symbol_id").distinct()
+        .join(symbols.select("symbol_id", "ticker"), "symbol_id", "left")
+        .select(
+            "symbol_id",
+            F.coalesce("ticker", F.concat(F.lit("symbol_"), F.col("symbol_id").cast("string"))).alias("column"),
+        )
+    )
+    columns = [r["column"] for r in names.orderBy("symbol_id").select("column").collect()]
+    return (
+        latest.join(names, "symbol_id")
+        .groupBy("trade_date")
+        .pivot("column", columns)
+        .agg(F.first(C.clean_close()))
+        .orderBy("trade_date")
+    )
+
+
+def close_wide_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export closes as one wide CSV file (a row per date, a column per ticker).
+
+    This is the layout the triple search originally read; rows are bounded by the
+    calendar, so the single output file is written by one task.
+    """
+    wide = wide_closes(_loads(spark, root), read_table(spark, root, "symbols"))
+    out = job_dir(spark, "close_wide_export")
+    wide.write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows").orderBy("trade_date")
+    rows.coalesce(1).write.option("header", True).csv(f"{out}/csv")
+    return rows
+
+
+def series_kmeans_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Cluster usable series by shape with k-means on centred, unit-length vectors.
+
+    Each series is shifted to mean 0 and scaled to norm 1, so clusters group
+    series that move alike regardless of price level. Returns
+    ``symbol_id, pos, cluster, distance`` (distance to the cluster centre).
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    vectors = C.series_vectors(_loads(spark, root)).filter(F.col("complete"))
+    mean = F.aggregate("vec", F.lit(0.0), lambda s, x: s + x) / F.size("vec")
+    centred = vectors.withColumn("c", F.transform("vec", lambda x: x - mean))
+    norm = F.sqrt(F.aggregate("c", F.lit(0.0), lambda s, x: s + x * x))
+    shaped = centred.filter(norm > 0).withColumn(
+        "features", array_to_vector(F.transform("c", lambda x: x / norm))
+    )
+    n = shaped.count()
+    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(shaped)
+    centres = spark.createDataFrame(
+        [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
+    )
+    assigned = model.transform(shaped).select(
+        "symbol_id", "pos", F.col("cluster").cast("int").alias("cluster"),
+        vector_to_array("features").alias("f"),
+    )
+    diff = F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b))
+    return assigned.join(F.broadcast(centres), "cluster").select(
+        "symbol_id", "pos", "cluster", F.sqrt(F.aggregate(diff, F.lit(0.0), lambda s, x: s + x)).alias("distance")
+    )

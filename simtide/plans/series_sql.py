@@ -183,3 +183,32 @@ trip AS (
 )
 SELECT ordinal, i, j, k, sym_i, sym_j, sym_k, score FROM scored WHERE score >= 0.8
 """
+
+CLOSE_SERIES_QUALITY_SQL = """
+WITH d AS (SELECT count(DISTINCT trade_date) AS d FROM daily_closes),
+per_key AS (
+    SELECT symbol_id, trade_date, revision, count(*) AS copies, any_value(close) AS close
+    FROM daily_closes GROUP BY 1, 2, 3
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol_id, trade_date ORDER BY revision DESC) AS rn,
+           max(revision) OVER (PARTITION BY symbol_id, trade_date) AS top_rev,
+           sum(copies - 1) OVER (PARTITION BY symbol_id, trade_date) AS reps
+    FROM per_key
+), per_date AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT symbol_id, count(*) AS n_dates, any_value(d.d) - count(*) AS n_missing,
+       count(*) FILTER (WHERE close IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(close)) AS n_nan,
+       count(*) FILTER (WHERE top_rev > 1) AS n_revised,
+       sum(reps) AS n_repeated,
+       (count(*) = any_value(d.d) AND count(*) FILTER (WHERE close IS NULL) = 0
+        AND count(*) FILTER (WHERE isnan(close)) = 0
+        AND coalesce(bool_or(close IS NOT NULL AND NOT isnan(close) AND close <> 0), false)) AS usable
+FROM per_date, d GROUP BY symbol_id
+"""
+
+CLOSE_REVISION_MERGE_SQL = """
+SELECT symbol_id, trade_date, close, volume, revision, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol_id, trade_date ORDER BY revision DESC) AS rn
+    FROM daily_closes
+) WHERE rn = 1
+"""
