@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from simtide.functions.timebuckets import floor_seconds, utc_day
 from simtide.operators import frequency, graph, pairs
-from simtide.session import read_table
+from simtide.session import job_dir, read_table, table_path
 from simtide.sources import request_logs as rl
+from simtide.streaming import request_streams
 
 NUM_KEYS = rl.DEFAULT_NUM_KEYS
 THRESHOLD = pairs.DEFAULT_THRESHOLD
@@ -185,3 +186,29 @@ def per_minute_rate(valid: DataFrame) -> DataFrame:
     return per_client.groupBy("minute_start", "sid").agg(
         F.sum("n").cast("bigint").alias("n"), F.count("*").cast("bigint").alias("n_clients")
     )
+
+
+def request_log_ingest(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
+    """Stream raw lines into a clean typed table (and a quarantine table); return the clean one."""
+    clean, _ = request_streams.run_ingest(
+        spark, table_path(root, "request_lines"), job_dir(spark, "request_log_ingest"), num_keys
+    )
+    return clean
+
+
+def request_log_quarantine(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
+    """The lines the ingest rejects, with the first reason, as written to its quarantine table."""
+    _, quarantine = request_streams.run_ingest(
+        spark, table_path(root, "request_lines"), job_dir(spark, "request_log_quarantine"), num_keys
+    )
+    return quarantine
+
+
+def streaming_server_overlap(
+    spark: SparkSession, root: str, num_keys: int = NUM_KEYS, threshold: int = THRESHOLD
+) -> DataFrame:
+    """Pair overlap scores kept current while request lines stream in; the final snapshot."""
+    return request_streams.run_overlap(
+        spark, table_path(root, "request_lines"), job_dir(spark, "streaming_server_overlap"),
+        num_keys, threshold,
+    )

@@ -130,3 +130,18 @@ SELECT date_trunc('minute', timezone('UTC', logged_at)) AS minute_start, sid,
        count(*) AS n, count(DISTINCT ip) AS n_clients
 FROM valid WHERE logged_at IS NOT NULL GROUP BY 1, 2
 """
+
+REQUEST_LOG_INGEST_SQL = PARSED_LINES_CTE + """
+SELECT line_id, log_file, logged_at, ingested_at, sid, ip FROM valid
+"""
+
+REQUEST_LOG_QUARANTINE_SQL = PARSED_LINES_CTE + """
+SELECT line_id, log_file, line,
+       CASE WHEN line = '' THEN 'blank' WHEN sid IS NULL THEN 'bad_sid'
+            WHEN sid NOT BETWEEN 0 AND 99 THEN 'sid_out_of_domain' ELSE 'bad_ip' END AS reason
+FROM parsed WHERE NOT coalesce(line <> '' AND sid BETWEEN 0 AND 99 AND ip IS NOT NULL, false)
+"""
+
+STREAMING_SERVER_OVERLAP_SQL = PARSED_LINES_CTE + """
+SELECT sid_a, sid_b, score, CASE WHEN score > 3000 THEN 1 ELSE 0 END AS is_similar FROM scores
+"""

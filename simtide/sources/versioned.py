@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest committed version, or None for a new table."""
+def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """Number of the newest committed version (optionally below ``below``), or None."""
     try:
         versions = spark.read.parquet(path).select("version").distinct()
     except Exception as error:  # a new table has no folder yet
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
         raise
+    if below is not None:
+        versions = versions.filter(F.col("version") < below)
     top = versions.agg(F.max("version")).first()[0]
     return None if top is None else int(top)
 
