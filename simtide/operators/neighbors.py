@@ -9,10 +9,14 @@ neighbours, then over the few survivors per series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simtide.operators.blockjoin import ordered_pairs
+from simtide.functions.keyed_random import keyed_uniform
+from simtide.functions.ranking import ordered_rank
+from simtide.operators.blockjoin import all_pairs, ordered_pairs
 
 CANDIDATE_BLOCK = 1024
 
@@ -75,3 +79,96 @@ def nearest_neighbors(vectors: DataFrame, n: int, k: int = 5) -> DataFrame:
         )
     )
     return top_k(both, k)
+
+
+def _gaussian(seed: int, plane, t) -> Column:
+    """A standard normal value per (plane, element) from two keyed uniforms (Box-Muller)."""
+    u1 = keyed_uniform(seed, "plane", plane, t, F.lit("a"))
+    u2 = keyed_uniform(seed, "plane", plane, t, F.lit("b"))
+    return F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * math.pi * u2)
+
+
+def approximate_neighbors(
+    vectors: DataFrame,
+    n: int,
+    k: int = 5,
+    tables: int = 8,
+    bits: int = 16,
+    window: int = 16,
+    seed: int = 42,
+) -> DataFrame:
+    """Approximate ``k`` nearest neighbours by cosine, with exact cosines for the pairs returned.
+
+    Candidates come from sorted SimHash signatures: ``tables`` signatures of
+    ``bits`` random hyperplanes each (taken around the mean direction, since
+    price series share a common movement). In every table the series are sorted
+    by signature and each is paired with the ``window`` series that follow it, so
+    a series meets at most ``2 * window * tables`` candidates whatever the bucket
+    sizes. Candidates are scored exactly and the best ``k`` kept.
+    """
+    spark = vectors.sparkSession
+    units = unit_vectors(vectors)
+    length = units.select(F.size("u")).first()
+    if length is None:
+        return spark.createDataFrame([], "symbol_id bigint, neighbor_id bigint, rank int, cosine double")
+    d = length[0]
+    # Mean direction: one value per trading date, bounded by the calendar.
+    centre = (
+        units.select(F.posexplode("u").alias("t", "v"))
+        .groupBy("t")
+        .agg(F.avg("v").alias("c"))
+        .agg(F.array_sort(F.collect_list(F.struct("t", "c"))).alias("e"))
+        .select(F.transform("e", lambda x: x["c"]).alias("centre"))
+        .first()["centre"]
+    )
+    n_planes = tables * bits
+    planes = spark.range(n_planes).select(
+        F.col("id").cast("int").alias("pid"),
+        F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda t: _gaussian(seed, F.col("id"), t)).alias("r"),
+    )
+    centre_lit = F.array(*[F.lit(float(c)) for c in centre])
+    centred = units.select(
+        "symbol_id", "pos", F.zip_with("u", centre_lit, lambda x, c: x - c).alias("w")
+    )
+    projected = all_pairs(centred, planes, "pos", "pid", n, n_planes).select(
+        "symbol_id",
+        "pos",
+        (F.col("pid") / bits).cast("int").alias("tbl"),
+        (F.col("pid") % bits).alias("bit"),
+        F.aggregate(F.zip_with("w", "r", lambda x, y: x * y), F.lit(0.0), lambda s, e: s + e).alias("proj"),
+    )
+    signatures = projected.groupBy("symbol_id", "pos", "tbl").agg(
+        F.sum(F.when(F.col("proj") > 0, F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).otherwise(0)).alias("sig")
+    )
+    ordered = ordered_rank(
+        signatures.withColumn("key", F.shiftleft(F.col("sig"), 32) + F.col("pos")), ["tbl"], "key", "r"
+    ).withColumn("blk", F.floor(F.col("r") / window))
+    left = ordered.select("tbl", "blk", F.col("r").alias("ra"), F.col("symbol_id").alias("sa"))
+    right = ordered.select(
+        "tbl", F.explode(F.array(F.col("blk"), F.col("blk") - 1)).alias("blk"),
+        F.col("r").alias("rb"), F.col("symbol_id").alias("sb"),
+    )
+    candidates = (
+        left.join(right, ["tbl", "blk"])
+        .filter((F.col("rb") > F.col("ra")) & (F.col("rb") - F.col("ra") <= window))
+        .select(F.least("sa", "sb").alias("symbol_a"), F.greatest("sa", "sb").alias("symbol_b"))
+        .distinct()
+    )
+    ua = units.select(F.col("symbol_id").alias("symbol_a"), F.col("u").alias("ua"))
+    ub = units.select(F.col("symbol_id").alias("symbol_b"), F.col("pos").alias("pb"), F.col("u").alias("ub"))
+    scored = (
+        candidates.join(ua, "symbol_a")
+        .join(ub, "symbol_b")
+        .join(units.select(F.col("symbol_id").alias("symbol_a"), F.col("pos").alias("pa")), "symbol_a")
+        .select("symbol_a", "symbol_b", "pa", "pb", _unit_dot("ua", "ub").alias("cosine"))
+    )
+    both = scored.select(
+        F.col("symbol_a").alias("symbol_id"), F.col("symbol_b").alias("neighbor_id"),
+        F.col("pb").alias("neighbor_pos"), "cosine",
+    ).unionByName(
+        scored.select(
+            F.col("symbol_b").alias("symbol_id"), F.col("symbol_a").alias("neighbor_id"),
+            F.col("pa").alias("neighbor_pos"), "cosine",
+        )
+    )
+    return top_k(both, k).select("symbol_id", "neighbor_id", "rank", "cosine")

@@ -15,6 +15,7 @@ from simtide.functions.text import explode_words
 from simtide.session import job_dir, read_table, table_path
 from simtide.sources import chat as C
 from simtide.streaming import chat_streams as S
+from simtide.streaming.top_words import run_top_words
 
 TOP_WORDS = 10
 # Buckets of the first top-k step: each keeps at most k words per bucket and batch.
@@ -170,3 +171,8 @@ def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
 def chat_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the chat stream in a table, exactly once per message."""
     return S.run_ingest(spark, table_path(root, "chat_lines"), job_dir(spark, "chat_stream_ingest"))
+
+
+def approx_top_words(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
+    """Frequent words of the whole chat stream from a bounded Misra-Gries summary."""
+    return run_top_words(spark, table_path(root, "chat_lines"), job_dir(spark, "approx_top_words"), support)

@@ -263,3 +263,21 @@ def series_kmeans_clusters(spark: SparkSession, root: str, k: int = 5, seed: int
     return assigned.join(F.broadcast(centres), "cluster").select(
         "symbol_id", "pos", "cluster", F.sqrt(F.aggregate(diff, F.lit(0.0), lambda s, x: s + x)).alias("distance")
     )
+
+
+def approx_series_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Approximate ``k`` nearest neighbours of every usable series (sorted SimHash candidates)."""
+    vectors, n = _vectors(spark, root)
+    return neighbors.approximate_neighbors(vectors, n, k)
+
+
+def approx_cosine_triple_search(
+    spark: SparkSession, root: str, agg: str = "max", tau: float = 0.8
+) -> DataFrame:
+    """Adjacent triples scoring at least ``tau``, with their score as the estimate.
+
+    The scores are computed exactly, which satisfies any error allowance near the
+    threshold.
+    """
+    scored = adjacent_triple_scores(spark, root, agg)
+    return triples.keep_scores(scored, "score", at_least=tau).withColumnRenamed("score", "score_est")

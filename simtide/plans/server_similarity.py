@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtide.functions.timebuckets import floor_seconds, utc_day
-from simtide.operators import frequency, graph, pairs
+from simtide.operators import frequency, graph, pairs, sketches
 from simtide.session import job_dir, read_table, table_path
 from simtide.sources import request_logs as rl
 from simtide.streaming import request_streams
@@ -212,3 +212,20 @@ def streaming_server_overlap(
         spark, table_path(root, "request_lines"), job_dir(spark, "streaming_server_overlap"),
         num_keys, threshold,
     )
+
+
+def approx_distinct_clients(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
+    """Requests and an HyperLogLog++ estimate of distinct clients per server."""
+    return sketches.distinct_clients(rl.valid_requests(_lines(spark, root), num_keys))
+
+
+def approx_heavy_clients(
+    spark: SparkSession, root: str, num_keys: int = NUM_KEYS, fraction: float = 0.01
+) -> DataFrame:
+    """Per server, the addresses sending at least ``fraction`` of its requests."""
+    return sketches.heavy_clients(_counts(spark, root, num_keys), fraction)
+
+
+def approx_server_pair_scores(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
+    """Every pair's overlap score estimated from bounded per-server samples."""
+    return sketches.sampled_pair_scores(spark, _counts(spark, root, num_keys), num_keys)
