@@ -24,6 +24,60 @@ SELECT count(*) AS n FROM (
 )
 """
 
+# Distinct lines with their fields: commas inside quotes are masked before the
+# split (pieces between quotes alternate outside/inside), then quotes removed.
+FEED_FIELDS_CTE = """
+WITH lines AS (SELECT file_name, line_no, any_value(line) AS line FROM feed_lines GROUP BY 1, 2),
+f AS (
+    SELECT *, list_transform(
+        string_split(array_to_string(list_transform(string_split(line, '"'),
+            lambda p, i: CASE WHEN i % 2 = 0 THEN replace(p, ',', chr(1)) ELSE p END), '"'), ','),
+        lambda x: replace(replace(x, chr(1), ','), '"', '')) AS v
+    FROM lines
+), d AS (SELECT * FROM f WHERE line_no <> 1 AND line <> '')
+"""
+
+FEED_FILE_PROFILE_SQL = FEED_FIELDS_CTE + """
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE line = '') AS n_blank,
+       count(*) FILTER (WHERE line_no <> 1 AND line <> '') AS n_data,
+       count(*) FILTER (WHERE line_no <> 1 AND line <> '' AND len(v) <> 6) AS n_bad_fields,
+       count(*) FILTER (WHERE contains(line, 'NASDAQ')) AS n_keyword,
+       max(line_no) AS max_line_no
+FROM f GROUP BY file_name
+"""
+
+FEED_QUARANTINE_SQL = FEED_FIELDS_CTE + """
+, r AS (
+    SELECT file_name, line_no, line,
+        CASE WHEN len(v) <> 6 THEN 'field_count'
+             WHEN NOT regexp_full_match(v[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(v[3] AS DATE) IS NULL THEN 'bad_date'
+             WHEN NOT regexp_full_match(v[4], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN 'bad_price'
+             WHEN NOT regexp_full_match(v[5], '[0-9]+') THEN 'bad_volume' END AS reason
+    FROM d
+)
+SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
+FEED_CSV_LOAD_SQL = FEED_FIELDS_CTE + """
+SELECT file_name, line_no, nullif(v[1], '') AS exchange, nullif(v[2], '') AS ticker,
+    CASE WHEN regexp_full_match(v[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(v[3] AS DATE) END AS trade_date,
+    CASE WHEN regexp_full_match(v[4], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(v[4] AS DOUBLE) END AS price,
+    CASE WHEN regexp_full_match(v[5], '[0-9]+') THEN TRY_CAST(v[5] AS BIGINT) END AS volume,
+    nullif(v[6], '') AS comment
+FROM d
+"""
+
+FEED_HEAD_EXPORT_SQL = FEED_FIELDS_CTE + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_idx
+    FROM d WHERE len(v) <= 6
+)
+SELECT file_name, row_idx, nullif(v[1], '') AS exchange, nullif(v[2], '') AS ticker,
+       nullif(v[3], '') AS trade_date, nullif(v[4], '') AS price, nullif(v[5], '') AS volume,
+       nullif(v[6], '') AS comment
+FROM ranked WHERE row_idx < 1000
+"""
+
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simtide.functions.keyed_random import keyed_uniform
 from simtide.functions.timebuckets import floor_seconds, utc_day
 from simtide.operators import frequency, graph, pairs, sketches
 from simtide.session import job_dir, read_table, table_path
@@ -229,3 +230,20 @@ def approx_heavy_clients(
 def approx_server_pair_scores(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
     """Every pair's overlap score estimated from bounded per-server samples."""
     return sketches.sampled_pair_scores(spark, _counts(spark, root, num_keys), num_keys)
+
+
+def keyed_request_sample(
+    spark: SparkSession, root: str, rate: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A repeatable sample of distinct lines: ``u = md5_uniform('<seed>:sample:<line_id>') < rate``.
+
+    The draw depends only on the line id, so any partitioning or rerun picks the
+    same lines; the filter runs before the de-duplicating shuffle.
+    """
+    u = keyed_uniform(seed, "sample", F.col("line_id"))
+    return (
+        _lines(spark, root)
+        .select("line_id", "log_file", "line", u.alias("u"))
+        .filter(F.col("u") < rate)
+        .dropDuplicates(["line_id"])
+    )

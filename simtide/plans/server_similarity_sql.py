@@ -145,3 +145,30 @@ FROM parsed WHERE NOT coalesce(line <> '' AND sid BETWEEN 0 AND 99 AND ip IS NOT
 STREAMING_SERVER_OVERLAP_SQL = PARSED_LINES_CTE + """
 SELECT sid_a, sid_b, score, CASE WHEN score > 3000 THEN 1 ELSE 0 END AS is_similar FROM scores
 """
+
+SERVER_FREQUENCY_MAPS_SQL = PARSED_LINES_CTE + """
+SELECT sid, map_from_entries(list((ip, n) ORDER BY ip)) AS ip_counts FROM counts GROUP BY sid
+"""
+
+SERVER_SORTED_IPS_SQL = PARSED_LINES_CTE + """
+SELECT sid, list(ip ORDER BY ip) AS ips FROM valid GROUP BY sid
+"""
+
+# Components by recursive reachability over edges in both directions.
+SIMILAR_SERVER_GROUPS_SQL = PARSED_LINES_CTE.replace("WITH lines", "WITH RECURSIVE lines", 1) + """
+, nodes AS (SELECT DISTINCT sid FROM counts),
+edges AS (
+    SELECT sid_a AS s, sid_b AS t FROM scores WHERE score > 3000
+    UNION ALL SELECT sid_b, sid_a FROM scores WHERE score > 3000
+), reach(node, other) AS (
+    SELECT sid, sid FROM nodes
+    UNION SELECT r.node, e.t FROM reach r JOIN edges e ON e.s = r.other
+), comp AS (SELECT node AS sid, min(other) AS group_id FROM reach GROUP BY node)
+SELECT sid, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp
+"""
+
+KEYED_REQUEST_SAMPLE_SQL = """
+SELECT line_id, any_value(log_file) AS log_file, any_value(line) AS line,
+       ('0x' || substr(md5('42:sample:' || line_id), 1, 8))::UBIGINT / 4294967296.0 AS u
+FROM request_lines GROUP BY line_id HAVING u < 0.01
+"""
