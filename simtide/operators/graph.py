@@ -25,8 +25,11 @@ def connected_components(
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    # Inputs are computed once and stored, so no round re-runs their lineage.
+    links = (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .checkpoint()
     )
     labels = nodes.select(F.col(node_col).alias("node"), F.col(node_col).alias("label")).checkpoint()
     for _ in range(max_rounds):
