@@ -15,3 +15,21 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_python_kernels_with_tasks() -> None:
+    """Pickle this package's functions by value when Spark sends them to executors.
+
+    The few NumPy/pandas kernels (block scoring, streaming state) then run in
+    executor Python processes whether or not this package is installed there.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_python_kernels_with_tasks()

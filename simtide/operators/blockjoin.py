@@ -31,7 +31,7 @@ def block_size(n: int, tasks: int, max_block: int = MAX_BLOCK) -> int:
     return max(1, math.ceil(n / blocks))
 
 
-def ordered_pairs(
+def ordered_blocks(
     left: DataFrame,
     right: DataFrame,
     lpos: str,
@@ -39,10 +39,11 @@ def ordered_pairs(
     n: int,
     min_gap: int = 1,
     max_block: int = MAX_BLOCK,
-) -> DataFrame:
-    """Every ``(left, right)`` row pair with ``right.rpos >= left.lpos + min_gap``.
+) -> tuple[DataFrame, DataFrame]:
+    """Left and right rows tagged with the block pairs ``(_lb, _rb)`` they take part in.
 
-    Positions are dense integers in ``0..n-1``.
+    Joining (or co-grouping) the two on ``(_lb, _rb)`` meets every pair with
+    ``rpos >= lpos + min_gap`` in exactly one block pair (plus pairs to filter).
     """
     size = block_size(n, 2 * _parallelism(left), max_block)
     last = max(math.ceil(n / size) - 1, 0)
@@ -54,6 +55,23 @@ def ordered_pairs(
     right_blocks = right.withColumn("_rb", F.floor(F.col(rpos) / size).cast("int")).withColumn(
         "_lb", F.explode(F.sequence(F.lit(0), F.col("_rb")))
     )
+    return left_blocks, right_blocks
+
+
+def ordered_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    lpos: str,
+    rpos: str,
+    n: int,
+    min_gap: int = 1,
+    max_block: int = MAX_BLOCK,
+) -> DataFrame:
+    """Every ``(left, right)`` row pair with ``right.rpos >= left.lpos + min_gap``.
+
+    Positions are dense integers in ``0..n-1``.
+    """
+    left_blocks, right_blocks = ordered_blocks(left, right, lpos, rpos, n, min_gap, max_block)
     return (
         left_blocks.join(right_blocks, ["_lb", "_rb"])
         .filter(F.col(rpos) >= F.col(lpos) + min_gap)
@@ -61,7 +79,7 @@ def ordered_pairs(
     )
 
 
-def all_pairs(
+def all_blocks(
     left: DataFrame,
     right: DataFrame,
     lpos: str,
@@ -69,8 +87,8 @@ def all_pairs(
     n_left: int,
     n_right: int,
     max_block: int = MAX_BLOCK,
-) -> DataFrame:
-    """Every ``(left, right)`` row pair; positions are dense in ``0..n_left-1`` / ``0..n_right-1``.
+) -> tuple[DataFrame, DataFrame]:
+    """Left and right rows tagged with every block pair ``(_lb, _rb)`` they belong to.
 
     The smaller side is cut into as few blocks as ``max_block`` allows, since each
     of its blocks multiplies the copies of the larger side.
@@ -88,4 +106,18 @@ def all_pairs(
     rb = right.withColumn("_rb", F.floor(F.col(rpos) / rsize).cast("int")).withColumn(
         "_lb", F.explode(F.sequence(F.lit(0), F.lit(l_last)))
     )
+    return lb, rb
+
+
+def all_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    lpos: str,
+    rpos: str,
+    n_left: int,
+    n_right: int,
+    max_block: int = MAX_BLOCK,
+) -> DataFrame:
+    """Every ``(left, right)`` row pair; positions are dense in ``0..n_left-1`` / ``0..n_right-1``."""
+    lb, rb = all_blocks(left, right, lpos, rpos, n_left, n_right, max_block)
     return lb.join(rb, ["_lb", "_rb"]).drop("_lb", "_rb")

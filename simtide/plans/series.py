@@ -68,10 +68,14 @@ def series_elementwise_aggregates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _adjacent(spark: SparkSession, root: str, agg: str, **bounds) -> DataFrame:
+    vectors, n = _vectors(spark, root)
+    return triples.adjacent_triples(vectors, n, (agg,), **bounds).withColumnRenamed(f"cos_{agg}", "score")
+
+
 def adjacent_triple_scores(spark: SparkSession, root: str, agg: str = "max") -> DataFrame:
     """Every adjacent triple scored by ``cos(x_i, agg(x_{i+1}, x_k))``."""
-    vectors, n = _vectors(spark, root)
-    return triples.adjacent_triples(vectors, n, (agg,)).withColumnRenamed(f"cos_{agg}", "score")
+    return _adjacent(spark, root, agg)
 
 
 def adjacent_triple_modes(spark: SparkSession, root: str) -> DataFrame:
@@ -83,19 +87,19 @@ def adjacent_triple_modes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triples_at_most(spark: SparkSession, root: str, tau: float = 0.2, agg: str = "max") -> DataFrame:
-    """Adjacent triples whose score is at most ``tau``."""
-    return triples.keep_scores(adjacent_triple_scores(spark, root, agg), "score", at_most=tau)
+    """Adjacent triples whose score is at most ``tau`` (NULL scores are never kept)."""
+    return _adjacent(spark, root, agg, at_most=tau)
 
 
 def triples_at_least(spark: SparkSession, root: str, tau: float = 0.8, agg: str = "max") -> DataFrame:
-    """Adjacent triples whose score is at least ``tau``."""
-    return triples.keep_scores(adjacent_triple_scores(spark, root, agg), "score", at_least=tau)
+    """Adjacent triples whose score is at least ``tau`` (NULL scores are never kept)."""
+    return _adjacent(spark, root, agg, at_least=tau)
 
 
 def full_triple_search(spark: SparkSession, root: str, tau: float = 0.8, agg: str = "max") -> DataFrame:
     """Every series against every unordered pair of series, kept when the score is at least ``tau``."""
     vectors, n = _vectors(spark, root)
-    return triples.keep_scores(triples.full_triples(vectors, n, agg), "score", at_least=tau)
+    return triples.full_triples(vectors, n, agg, at_least=tau)
 
 
 def keyed_uniform_series(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
@@ -155,14 +159,13 @@ def cosine_triple_search(
     n = loads.select("symbol_id").distinct().count()
     vectors = C.series_vectors(loads).select("symbol_id", "pos", "vec", "n_null", "complete", "norm")
     allv = vectors.unionByName(built_series(loads, n, seed))
-    scored = triples.adjacent_triples(allv, n + 2, (agg,), keep=("symbol_id",)).select(
+    return triples.adjacent_triples(allv, n + 2, (agg,), keep=("symbol_id",), at_least=tau).select(
         "ordinal", "i", "j", "k",
         F.col("symbol_id_i").alias("sym_i"),
         F.col("symbol_id_j").alias("sym_j"),
         F.col("symbol_id_k").alias("sym_k"),
         F.col(f"cos_{agg}").alias("score"),
     )
-    return triples.keep_scores(scored, "score", at_least=tau)
 
 
 def series_pair_cosine_at_least(spark: SparkSession, root: str, tau: float = 0.95) -> DataFrame:
@@ -244,11 +247,17 @@ def series_kmeans_clusters(spark: SparkSession, root: str, k: int = 5, seed: int
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     vectors = C.series_vectors(_loads(spark, root)).filter(F.col("complete"))
-    mean = F.aggregate("vec", F.lit(0.0), lambda s, x: s + x) / F.size("vec")
-    centred = vectors.withColumn("c", F.transform("vec", lambda x: x - mean))
-    norm = F.sqrt(F.aggregate("c", F.lit(0.0), lambda s, x: s + x * x))
-    shaped = centred.filter(norm > 0).withColumn(
-        "features", array_to_vector(F.transform("c", lambda x: x / norm))
+    # Norm of the centred vector from the stored sums: |x - m|^2 = |x|^2 - d m^2.
+    spread = F.sqrt(
+        F.greatest(F.lit(0.0), F.col("norm") * F.col("norm") - F.size("vec") * F.col("mean") * F.col("mean"))
+    )
+    shaped = (
+        vectors.withColumn("spread", spread)
+        .filter(F.col("spread") > 0)
+        .withColumn(
+            "features",
+            array_to_vector(F.transform("vec", lambda x: (x - F.col("mean")) / F.col("spread"))),
+        )
     )
     n = shaped.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(shaped)
@@ -279,5 +288,4 @@ def approx_cosine_triple_search(
     The scores are computed exactly, which satisfies any error allowance near the
     threshold.
     """
-    scored = adjacent_triple_scores(spark, root, agg)
-    return triples.keep_scores(scored, "score", at_least=tau).withColumnRenamed("score", "score_est")
+    return _adjacent(spark, root, agg, at_least=tau).withColumnRenamed("score", "score_est")

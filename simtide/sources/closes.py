@@ -53,10 +53,10 @@ def clean_close(c: str = "close"):
 
 
 def series_vectors(loads: DataFrame) -> DataFrame:
-    """``symbol_id, pos, vec, n_null, norm, complete`` for every symbol in the loads.
+    """``symbol_id, vec, n_null, complete, norm, mean, pos`` for every symbol in the loads.
 
     ``vec`` has one element per distinct trading date; ``complete`` is true when no
-    element is NULL. Each symbol's elements are gathered by one aggregation keyed
+    element is NULL, and ``norm`` and ``mean`` are NULL otherwise. Each symbol's elements are gathered by one aggregation keyed
     by symbol (about one row per trading day each) and laid out with a map lookup
     over the date positions.
     """
@@ -68,22 +68,23 @@ def series_vectors(loads: DataFrame) -> DataFrame:
     points = latest.join(F.broadcast(dates), "trade_date").select(
         "symbol_id", "t", clean_close().alias("v")
     )
+    # Norm and mean are aggregate outputs: expressions that use them inside array
+    # lambdas then read a value instead of recomputing a sum per element.
     vectors = points.groupBy("symbol_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("t", "v"))).alias("m")
+        F.map_from_entries(F.collect_list(F.struct("t", "v"))).alias("m"),
+        F.count("v").alias("n_valid"),
+        F.sum(F.col("v") * F.col("v")).alias("sumsq"),
+        F.avg("v").alias("mean"),
     )
     vec = F.transform(F.sequence(F.lit(0), F.lit(n_dates - 1)), lambda t: F.col("m")[t])
-    vectors = vectors.select("symbol_id", vec.alias("vec")).withColumn(
-        "n_null", F.size(F.filter("vec", lambda x: x.isNull())).cast("bigint")
-    )
-    vectors = ordered_rank(vectors, [], "symbol_id", "pos").withColumn(
-        "pos", F.col("pos") - 1
-    )
-    return vectors.withColumns(
-        {
-            "complete": F.col("n_null") == 0,
-            "norm": F.when(
-                F.col("n_null") == 0,
-                F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x)),
-            ),
-        }
+    complete = F.col("n_valid") == n_dates
+    vectors = vectors.select(
+        "symbol_id",
+        vec.alias("vec"),
+        (F.lit(n_dates) - F.col("n_valid")).cast("bigint").alias("n_null"),
+        complete.alias("complete"),
+        F.when(complete, F.sqrt("sumsq")).alias("norm"),
+        F.when(complete, F.col("mean")).alias("mean"),
     )
+    vectors = ordered_rank(vectors, [], "symbol_id", "pos")
+    return vectors.withColumn("pos", F.col("pos") - 1)
