@@ -97,6 +97,10 @@ TRIPLES_AT_MOST_SQL = ADJACENT_TERMS_CTE + """
 SELECT ordinal, i, j, k, cos_max AS score FROM scored WHERE cos_max <= 0.2
 """
 
+TRIPLES_AT_LEAST_SQL = ADJACENT_TERMS_CTE + """
+SELECT ordinal, i, j, k, cos_max AS score FROM scored WHERE cos_max >= 0.8
+"""
+
 FULL_TRIPLE_SEARCH_SQL = SERIES_GRID_CTE + """
 , usable AS (
     SELECT pos FROM grid GROUP BY pos HAVING count(v) = count(*) AND sum(v * v) > 0

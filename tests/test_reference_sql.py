@@ -41,6 +41,7 @@ CASES = {
     "adjacent_triple_scores": (series.adjacent_triple_scores, series_sql.ADJACENT_TRIPLE_SCORES_SQL),
     "adjacent_triple_modes": (series.adjacent_triple_modes, series_sql.ADJACENT_TRIPLE_MODES_SQL),
     "triples_at_most": (series.triples_at_most, series_sql.TRIPLES_AT_MOST_SQL),
+    "triples_at_least": (series.triples_at_least, series_sql.TRIPLES_AT_LEAST_SQL),
     "full_triple_search": (series.full_triple_search, series_sql.FULL_TRIPLE_SEARCH_SQL),
     "keyed_uniform_series": (series.keyed_uniform_series, series_sql.KEYED_UNIFORM_SERIES_SQL),
     "cosine_triple_search": (series.cosine_triple_search, series_sql.COSINE_TRIPLE_SEARCH_SQL),
