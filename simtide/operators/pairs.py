@@ -15,15 +15,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtide.functions.ranking import ordered_rank
+from simtide.session import ensure_checkpoint_dir
 
 DEFAULT_THRESHOLD = 3000
 
 
 def _shared(counts: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Rows ``(sid_a, sid_b, ip, n_a, n_b)`` for every address shared by a pair ``a < b``."""
-    a = counts.select(*extra_keys, "ip", F.col("sid").alias("sid_a"), F.col("n").alias("n_a"))
-    b = counts.select(*extra_keys, "ip", F.col("sid").alias("sid_b"), F.col("n").alias("n_b"))
-    return a.join(b, [*extra_keys, "ip"]).filter(F.col("sid_a") < F.col("sid_b"))
+    """Rows ``(sid_a, sid_b, ip, n_a, n_b)`` for every address shared by a pair ``a < b``.
+
+    Both sides are the same plan, so Spark shuffles the count table once and
+    reuses the exchange for the other side.
+    """
+    a, b = counts.alias("a"), counts.alias("b")
+    cond = [F.col("a.ip") == F.col("b.ip"), F.col("a.sid") < F.col("b.sid")]
+    cond += [F.col(f"a.{k}") == F.col(f"b.{k}") for k in extra_keys]
+    return a.join(b, cond).select(
+        *[F.col(f"a.{k}").alias(k) for k in extra_keys],
+        F.col("a.ip").alias("ip"),
+        F.col("a.sid").alias("sid_a"),
+        F.col("a.n").alias("n_a"),
+        F.col("b.sid").alias("sid_b"),
+        F.col("b.n").alias("n_b"),
+    )
 
 
 def pair_scores(counts: DataFrame) -> DataFrame:
@@ -109,24 +122,24 @@ def pair_scores_as_written(counts: DataFrame, block_bits: int = 12) -> DataFrame
     union is at most ``L``. That rank is ``rank_A(p) + rank_B(p) - shared_rank(p)``,
     all three computed with bounded windows (:func:`ordered_rank`).
     """
+    # The count table feeds the ranks, the sizes and both join sides: store it once.
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
     ranked = ordered_rank(counts, ["sid"], "ip", "rk", block_bits)
     sizes = counts.groupBy("sid").agg(F.count("*").alias("sz"))
-    ranked = ranked.join(F.broadcast(sizes), "sid")  # one row per server
-    a = ranked.select(
-        "ip",
-        F.col("sid").alias("sid_a"),
-        F.col("n").alias("n_a"),
-        F.col("rk").alias("rk_a"),
-        F.col("sz").alias("sz_a"),
-    )
-    b = ranked.select(
-        "ip",
-        F.col("sid").alias("sid_b"),
-        F.col("n").alias("n_b"),
-        F.col("rk").alias("rk_b"),
-        F.col("sz").alias("sz_b"),
+    ranked = ranked.join(F.broadcast(sizes), "sid").checkpoint()  # one size per server
+    a, b = ranked.alias("a"), ranked.alias("b")
+    shared = a.join(b, (F.col("a.ip") == F.col("b.ip")) & (F.col("a.sid") < F.col("b.sid"))).select(
+        F.col("a.ip").alias("ip"),
+        F.col("a.sid").alias("sid_a"),
+        F.col("a.n").alias("n_a"),
+        F.col("a.rk").alias("rk_a"),
+        F.col("a.sz").alias("sz_a"),
+        F.col("b.sid").alias("sid_b"),
+        F.col("b.n").alias("n_b"),
+        F.col("b.rk").alias("rk_b"),
+        F.col("b.sz").alias("sz_b"),
     )
-    shared = a.join(b, "ip").filter(F.col("sid_a") < F.col("sid_b"))
     shared = ordered_rank(shared, ["sid_a", "sid_b"], "ip", "shared_rk", block_bits)
     union_rank = F.col("rk_a") + F.col("rk_b") - F.col("shared_rk")
     product = F.col("n_a") * F.col("n_b")

@@ -120,14 +120,16 @@ def server_overlap_report(
     reproduces the early-stopping merge. Only the summary row reaches the caller.
     """
     lines = _lines(spark, root)
-    counts = frequency.request_counts(rl.valid_requests(lines, num_keys))
+    parsed = rl.parsed_requests(lines)
+    counts = frequency.request_counts(parsed.filter(rl.is_valid(num_keys)))
+    n_rows = parsed.agg(F.count("*").cast("bigint").alias("n_rows"))
     if mode == "exact":
         scores, col = pairs.pair_scores(counts), "score"
     elif mode == "bounded":
         scores, col = pairs.pair_scores_as_written(counts), "bounded"
     else:
         raise ValueError(f"mode must be 'exact' or 'bounded', not {mode!r}")
-    return pairs.overlap_report(rl.input_row_count(lines), scores, col, threshold)
+    return pairs.overlap_report(n_rows, scores, col, threshold)
 
 
 def server_overlap_report_as_written(

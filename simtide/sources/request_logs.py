@@ -58,11 +58,14 @@ def is_valid(num_keys: int = DEFAULT_NUM_KEYS) -> Column:
     return F.col("sid").between(0, num_keys - 1) & F.col("ip").isNotNull()
 
 
-def parsed_requests(lines: DataFrame) -> DataFrame:
-    """One row per distinct non-empty line: ``line_id, sid, ip`` (either may be NULL)."""
+def parsed_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct non-empty line: ``line_id, sid, ip`` (either may be NULL).
+
+    Fields are parsed once, before the de-duplicating shuffle on ``line_id``.
+    """
     return (
-        with_fields(lines.filter(F.col("line") != "").select("line_id", "line"))
-        .select("line_id", "sid", "ip")
+        with_fields(lines.filter(F.col("line") != "").select("line_id", "line", *keep))
+        .select("line_id", "sid", "ip", *keep)
         .dropDuplicates(["line_id"])
     )
 
@@ -73,24 +76,11 @@ def valid_requests(
     """One row per distinct valid line: ``line_id, sid, ip`` plus the ``keep`` columns.
 
     A line is valid when ``sid`` lies in ``0..num_keys-1`` and ``ip`` is not NULL
-    (``ip = -1`` is an ordinary address). Invalid rows are dropped before the
-    de-duplicating shuffle, so only valid lines cross the network.
+    (``ip = -1`` is an ordinary address). The validity test runs after the
+    de-duplication, on already parsed fields, so the same shuffle also serves
+    the row count of :func:`input_row_count`.
     """
-    return (
-        with_fields(lines.select("line_id", "line", *keep))
-        .filter(is_valid(num_keys))
-        .select("line_id", "sid", "ip", *keep)
-        .dropDuplicates(["line_id"])
-    )
-
-
-def classified_lines(lines: DataFrame, num_keys: int = DEFAULT_NUM_KEYS) -> DataFrame:
-    """Every distinct line with its parsed fields and its validation ``outcome``."""
-    return (
-        with_fields(lines)
-        .withColumn("outcome", outcome(num_keys))
-        .dropDuplicates(["line_id"])
-    )
+    return parsed_requests(lines, keep).filter(is_valid(num_keys))
 
 
 def quarantined_lines(lines: DataFrame, num_keys: int = DEFAULT_NUM_KEYS) -> DataFrame:
@@ -124,9 +114,4 @@ def validation_summary(lines: DataFrame, num_keys: int = DEFAULT_NUM_KEYS) -> Da
 
 def input_row_count(lines: DataFrame) -> DataFrame:
     """One row ``n_rows``: the distinct non-empty lines, valid or not."""
-    return (
-        lines.filter(F.col("line") != "")
-        .select("line_id")
-        .distinct()
-        .agg(F.count("*").cast("bigint").alias("n_rows"))
-    )
+    return parsed_requests(lines).agg(F.count("*").cast("bigint").alias("n_rows"))
