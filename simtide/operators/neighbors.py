@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from simtide.functions.keyed_random import keyed_uniform
 from simtide.functions.ranking import ordered_rank
 from simtide.operators.blockjoin import all_pairs, ordered_pairs
+from simtide.session import ensure_checkpoint_dir
 
 CANDIDATE_BLOCK = 1024
 
@@ -107,7 +108,8 @@ def approximate_neighbors(
     sizes. Candidates are scored exactly and the best ``k`` kept.
     """
     spark = vectors.sparkSession
-    units = unit_vectors(vectors)
+    ensure_checkpoint_dir(spark)
+    units = unit_vectors(vectors).checkpoint()  # read by five branches below
     length = units.select(F.size("u")).first()
     if length is None:
         return spark.createDataFrame([], "symbol_id bigint, neighbor_id bigint, rank int, cosine double")

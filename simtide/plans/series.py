@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from simtide.functions import vectors as V
 from simtide.functions.keyed_random import keyed_uniform
 from simtide.operators import neighbors, quality, triples
-from simtide.session import job_dir, read_table
+from simtide.session import ensure_checkpoint_dir, job_dir, read_table
 from simtide.sources import closes as C
 from simtide.sources import versioned
 
@@ -27,9 +27,15 @@ def _loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    loads = _loads(spark, root)
-    n = loads.select("symbol_id").distinct().count()
-    return C.series_vectors(loads), n
+    """The vector table, stored once, and its number of series.
+
+    Triple and pair searches read the table from several join sides and take
+    its size as a plan constant; storing it (one row per symbol) keeps the
+    curation from running once per use.
+    """
+    ensure_checkpoint_dir(spark)
+    vectors = C.series_vectors(_loads(spark, root)).checkpoint()
+    return vectors, vectors.count()
 
 
 def series_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -156,9 +162,9 @@ def cosine_triple_search(
     ``min`` or ``avg`` on request.
     """
     loads = _loads(spark, root)
-    n = loads.select("symbol_id").distinct().count()
-    vectors = C.series_vectors(loads).select("symbol_id", "pos", "vec", "n_null", "complete", "norm")
-    allv = vectors.unionByName(built_series(loads, n, seed))
+    vectors, n = _vectors(spark, root)
+    vectors = vectors.select("symbol_id", "pos", "vec", "n_null", "complete", "norm")
+    allv = vectors.unionByName(built_series(loads, n, seed)).checkpoint()
     return triples.adjacent_triples(allv, n + 2, (agg,), keep=("symbol_id",), at_least=tau).select(
         "ordinal", "i", "j", "k",
         F.col("symbol_id_i").alias("sym_i"),

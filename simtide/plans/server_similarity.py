@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from simtide.functions.keyed_random import keyed_uniform
 from simtide.functions.timebuckets import floor_seconds, utc_day
 from simtide.operators import frequency, graph, pairs, sketches
-from simtide.session import job_dir, read_table, table_path
+from simtide.session import ensure_checkpoint_dir, job_dir, read_table, table_path
 from simtide.sources import request_logs as rl
 from simtide.streaming import request_streams
 
@@ -143,7 +143,8 @@ def similar_server_groups(
     spark: SparkSession, root: str, num_keys: int = NUM_KEYS, threshold: int = THRESHOLD
 ) -> DataFrame:
     """Connected components of servers linked by a score above the threshold."""
-    counts = _counts(spark, root, num_keys)
+    ensure_checkpoint_dir(spark)
+    counts = _counts(spark, root, num_keys).checkpoint()  # feeds both nodes and edges
     nodes = counts.select("sid").distinct()
     edges = pairs.similar_pairs(counts, threshold).select(
         F.col("sid_a").alias("src"), F.col("sid_b").alias("dst")
