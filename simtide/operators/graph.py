@@ -1,8 +1,9 @@
 """Connected components by iterative minimum-label propagation.
 
-Each round sends every node's label across its edges and keeps the smallest label
-seen; it stops when no label changes, after at most the graph's diameter plus one
-rounds. Every round is a join and an aggregation; its result is checkpointed to
+Each round sends every node's label across its edges, keeps the smallest label
+seen and then follows each label once (pointer jumping); it stops when no label
+changes, after at most the graph's diameter plus one rounds and usually far
+fewer. Every round is a join and an aggregation; its result is checkpointed to
 the shared checkpoint folder so the lineage stays one round long and a lost
 executor only recomputes the current round.
 """
@@ -36,8 +37,14 @@ def connected_components(
         sent = links.join(labels, links["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label"
         )
+        propagated = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is a node of the same component, so taking its
+        # own label as well shortens long chains and cuts the number of rounds.
+        hop = propagated.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
         updated = (
-            labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+            propagated.join(hop, propagated["label"] == hop["via"])
+            .select("node", F.least("label", "via_label").alias("label"))
+            .checkpoint()
         )
         changed = (
             updated.alias("u")

@@ -169,8 +169,18 @@ def daily_server_overlap(spark: SparkSession, root: str, num_keys: int = NUM_KEY
     return pairs.daily_pair_scores(by_day).select("day", "sid_a", "sid_b", "score")
 
 
-def server_request_rate(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
-    """Requests and distinct clients per server per minute of event time."""
+def server_request_rate(
+    spark: SparkSession, root: str, num_keys: int = NUM_KEYS, stream: bool = False
+) -> DataFrame:
+    """Requests and distinct clients per server per minute of event time.
+
+    With ``stream=True`` the lines are read as a stream and merged per minute
+    across micro-batches; the final rows are the same.
+    """
+    if stream:
+        return request_streams.run_request_rate(
+            spark, table_path(root, "request_lines"), job_dir(spark, "server_request_rate"), num_keys
+        )
     valid = rl.valid_requests(_lines(spark, root), num_keys, keep=("logged_at",))
     return per_minute_rate(valid)
 

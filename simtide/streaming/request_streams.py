@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from simtide.functions.timebuckets import floor_seconds
 from simtide.sources import request_logs as rl
 from simtide.sources import versioned
 from simtide.streaming.runner import read_epochs, read_stream, run_available
@@ -149,3 +150,29 @@ def run_overlap(
     return latest.filter(F.col("score") > 0).select(
         "sid_a", "sid_b", "score", (F.col("score") > threshold).cast("int").alias("is_similar")
     )
+
+
+def run_request_rate(spark: SparkSession, source: str, out: str, num_keys: int = rl.DEFAULT_NUM_KEYS) -> DataFrame:
+    """Requests and distinct clients per server per minute of event time, from a stream.
+
+    Each micro-batch writes its per-(minute, server, client) counts as an epoch;
+    the final view merges them, so lines arriving hours late still land in the
+    minute they were logged and the result equals the batch job's.
+    """
+
+    def counts(batch: DataFrame, batch_id: int) -> None:
+        valid = rl.with_fields(batch).filter(rl.is_valid(num_keys) & F.col("logged_at").isNotNull())
+        (
+            valid.withColumn("minute_start", floor_seconds("logged_at", 60))
+            .groupBy("minute_start", "sid", "ip")
+            .agg(F.count("*").alias("n"))
+            .write.mode("overwrite")
+            .parquet(f"{out}/counts/epoch={batch_id}")
+        )
+
+    run_available(lines_stream(spark, source).writeStream.foreachBatch(counts), f"{out}/checkpoint")
+    parts = read_epochs(spark, f"{out}/counts", "minute_start timestamp, sid int, ip int, n bigint")
+    per_client = parts.groupBy("minute_start", "sid", "ip").agg(F.sum("n").alias("n"))
+    return per_client.groupBy("minute_start", "sid").agg(
+        F.sum("n").cast("bigint").alias("n"), F.count("*").cast("bigint").alias("n_clients")
+    )

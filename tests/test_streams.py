@@ -110,3 +110,20 @@ def test_top_words_summary_is_bounded(spark, scratch):
     drop_file(spark, src, "b", rows[150:], CHAT)
     got = {r.word: r.n_est for r in run_top_words(spark, src, f"{scratch}/tw", support=0.1, k=20).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 300) <= 900 / 21
+
+
+def test_streamed_request_rate_equals_batch(spark, scratch):
+    from helpers import table
+    from simtide.plans import server_similarity as srv
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    lines = [(i, "f", at(60 * (i % 5) + i) if i % 7 else None, at(i), f"{i % 3},{i % 4}") for i in range(40)]
+    drop_file(spark, src, "a", lines[:25], LINES)
+    drop_file(spark, src, "b", lines[25:] + lines[:3], LINES)  # the last three are repeats
+    streamed = R.run_request_rate(spark, src, f"{scratch}/rate")
+    root = f"{scratch}/root"
+    table(spark, root, "request_lines", lines, LINES)
+    batch = srv.server_request_rate(spark, root)
+    key = ("minute_start", "sid")
+    assert sorted(map(tuple, streamed.orderBy(*key).collect())) == sorted(map(tuple, batch.orderBy(*key).collect()))
