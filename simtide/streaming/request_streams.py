@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,27 +85,34 @@ def address_pair_deltas(
     ``new_a * new_b - old_a * old_b``; summed over addresses and batches it
     telescopes to the final score.
     """
-    old: dict[int, int] = {}
+    sids = np.concatenate([b["sid"].to_numpy(dtype=np.int64) for b in batches])
+    added_sids, added = np.unique(sids, return_counts=True)
     if state.exists:
-        sids, counts = state.get
-        old = dict(zip((int(s) for s in sids), (int(c) for c in counts)))
-    added = pd.concat(list(batches))["sid"].value_counts()
-    new = dict(old)
-    for sid, cnt in added.items():
-        new[int(sid)] = new.get(int(sid), 0) + int(cnt)
-    changed = set(int(s) for s in added.index)
-    servers = sorted(new)
-    rows = []
-    for i, a in enumerate(servers):
-        for b in servers[i + 1:]:
-            if a in changed or b in changed:
-                delta = new[a] * new[b] - old.get(a, 0) * old.get(b, 0)
-                if delta:
-                    rows.append((a, b, delta))
-    state.update((servers, [new[s] for s in servers]))
-    yield pd.DataFrame(rows, columns=["sid_a", "sid_b", "delta"]).astype(
-        {"sid_a": "int32", "sid_b": "int32", "delta": "int64"}
-    )
+        old_sids, old_counts = state.get
+        old_sids = np.asarray(old_sids, dtype=np.int64)
+        old_counts = np.asarray(old_counts, dtype=np.int64)
+    else:
+        old_sids = np.empty(0, dtype=np.int64)
+        old_counts = np.empty(0, dtype=np.int64)
+    servers = np.union1d(old_sids, added_sids)
+    old = np.zeros(len(servers), dtype=np.int64)
+    old[np.searchsorted(servers, old_sids)] = old_counts
+    new = old.copy()
+    new[np.searchsorted(servers, added_sids)] += added
+    state.update((servers.tolist(), new.tolist()))
+    if len(servers) < 2:
+        return
+    a, b = np.triu_indices(len(servers), 1)
+    delta = new[a] * new[b] - old[a] * old[b]
+    live = delta != 0
+    if live.any():
+        yield pd.DataFrame(
+            {
+                "sid_a": servers[a[live]].astype(np.int32),
+                "sid_b": servers[b[live]].astype(np.int32),
+                "delta": delta[live],
+            }
+        )
 
 
 def run_overlap(
