@@ -82,8 +82,8 @@ def with_values(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(feed: DataFrame) -> DataFrame:
-    """Distinct non-empty lines other than each file's header line."""
-    return distinct_lines(feed).filter((F.col("line_no") != 1) & (F.col("line") != ""))
+    """Distinct non-empty lines other than each file's header line (filtered before the shuffle)."""
+    return distinct_lines(feed.filter((F.col("line_no") != 1) & (F.col("line") != "")))
 
 
 def typed_rows(feed: DataFrame) -> DataFrame:
@@ -122,9 +122,13 @@ def quarantined(feed: DataFrame) -> DataFrame:
 
 
 def keyword_lines(feed: DataFrame, keyword: str = KEYWORD) -> DataFrame:
-    """Distinct lines containing ``keyword`` (case-sensitive, anywhere)."""
-    return distinct_lines(feed).filter(F.col("line").contains(keyword)).select(
-        "file_name", "line_no", "line"
+    """Distinct lines containing ``keyword`` (case-sensitive, anywhere).
+
+    Copies of a line are identical, so the filter runs first: it reaches the
+    Parquet scan and only matching lines enter the de-duplicating shuffle.
+    """
+    return distinct_lines(
+        feed.filter(F.col("line").contains(keyword)).select("file_name", "line_no", "line")
     )
 
 
