@@ -67,6 +67,38 @@ def window_word_counts(batch: DataFrame, cutoff_seconds: int | None) -> DataFram
     return words.groupBy("window_start", "word").agg(F.count("*").alias("n"))
 
 
+def _closed_windows(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, cutoff_seconds: int) -> None:
+    """Write the windows that can no longer change, once, to ``out/closed/epoch=<id>``.
+
+    Messages arrive in order and a message counts only until its window's
+    deadline (window end plus the cutoff), so a window is final as soon as an
+    arrival later than its deadline has been seen. This batch closes the windows
+    whose deadline lies between the latest arrival of earlier batches and its own.
+    """
+    batch.agg(F.max(F.unix_micros("arrived_at")).alias("seen_us")).write.mode("overwrite").parquet(
+        f"{out}/progress/epoch={batch_id}"
+    )
+    progress = spark.read.parquet(f"{out}/progress").filter(F.col("epoch") <= batch_id)
+    row = progress.agg(
+        F.max(F.when(F.col("epoch") < batch_id, F.col("seen_us"))).alias("before"),
+        F.max("seen_us").alias("now"),
+    ).first()
+    if row["now"] is None:
+        return
+    deadline = F.unix_micros("window_start") + F.lit((C.BATCH_SECONDS + cutoff_seconds) * 1_000_000)
+    closing = deadline < F.lit(row["now"])
+    if row["before"] is not None:
+        closing = closing & (deadline >= F.lit(row["before"]))
+    (
+        spark.read.parquet(f"{out}/counts")
+        .filter((F.col("epoch") <= batch_id) & closing)
+        .groupBy("window_start", "word")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+        .write.mode("overwrite")
+        .parquet(f"{out}/closed/epoch={batch_id}")
+    )
+
+
 def run_window_word_count(
     spark: SparkSession, source: str, out: str, cutoff_seconds: int | None = None
 ) -> DataFrame:
@@ -74,18 +106,27 @@ def run_window_word_count(
 
     With ``cutoff_seconds=None`` every message counts in its window however late
     it arrives; otherwise messages arriving more than ``cutoff_seconds`` after
-    their window closed are dropped and written to ``out/late``. Both rules
-    depend only on the row, so a replay gives the same counts.
+    their window closed are dropped and written to ``out/late``, and each window
+    is emitted to ``out/closed`` in the batch after which it can no longer
+    change. Both rules depend only on the row, so a replay gives the same
+    counts. Returns the counts of every window seen so far.
     """
 
     def counts(batch: DataFrame) -> DataFrame:
         return window_word_counts(batch, cutoff_seconds)
 
     def counts_and_late(batch: DataFrame, batch_id: int) -> None:
-        epoch_sink(f"{out}/counts", counts)(batch, batch_id)
-        if cutoff_seconds is not None:
+        if cutoff_seconds is None:
+            epoch_sink(f"{out}/counts", counts)(batch, batch_id)
+            return
+        batch = batch.persist()  # read by three outputs
+        try:
+            epoch_sink(f"{out}/counts", counts)(batch, batch_id)
             late = C.late_messages(batch, C.BATCH_SECONDS, cutoff_seconds)
             late.write.mode("overwrite").parquet(f"{out}/late/epoch={batch_id}")
+            _closed_windows(spark, out, batch, batch_id, cutoff_seconds)
+        finally:
+            batch.unpersist()
 
     run_available(
         messages_stream(spark, source).writeStream.foreachBatch(counts_and_late), f"{out}/checkpoint"

@@ -66,6 +66,9 @@ def test_windows_use_event_time_and_late_cutoff(spark, scratch):
     assert cut == {(at(0), "up"): 1}
     late = spark.read.parquet(f"{scratch}/cut/late").collect()
     assert [(r.msg_id, r.late_us) for r in late] == [(2, 698_000_000)]
+    # An arrival after the window's deadline has been seen, so it was emitted as final.
+    closed = spark.read.parquet(f"{scratch}/cut/closed").collect()
+    assert [(r.window_start, r.word, r.n) for r in closed] == [(at(0), "up", 1)]
 
 
 def test_running_totals_and_ingest(spark, scratch):
