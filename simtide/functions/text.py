@@ -1,4 +1,4 @@
-"""Text helpers: words split at single spaces, and literal substring search."""
+"""Text helpers: words split at single spaces."""
 
 from __future__ import annotations
 
@@ -21,9 +21,3 @@ def explode_words(df: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> D
     return df.select(*keep, F.posexplode(words(text_col)).alias("pos", "word")).withColumn(
         "pos", F.col("pos").cast("int")
     )
-
-
-def contains_literal(text: Column | str, needle: str) -> Column:
-    """Case-sensitive literal substring test."""
-    text = F.col(text) if isinstance(text, str) else text
-    return text.contains(needle)

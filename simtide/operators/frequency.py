@@ -76,10 +76,3 @@ def address_fanout(counts: DataFrame) -> DataFrame:
         F.count("*").cast("bigint").alias("n_servers"),
         F.sum("n").cast("bigint").alias("n_requests"),
     )
-
-
-def server_norms(counts: DataFrame) -> DataFrame:
-    """Euclidean norm of each server's request-count vector."""
-    return counts.groupBy("sid").agg(
-        F.sqrt(F.sum(F.col("n").cast("double") * F.col("n"))).alias("norm")
-    )

@@ -83,17 +83,6 @@ def valid_requests(
     return parsed_requests(lines, keep).filter(is_valid(num_keys))
 
 
-def quarantined_lines(lines: DataFrame, num_keys: int = DEFAULT_NUM_KEYS) -> DataFrame:
-    """Every distinct rejected line with the first reason that applies."""
-    return (
-        with_fields(lines.select("line_id", "log_file", "line"))
-        .withColumn("reason", outcome(num_keys))
-        .filter(F.col("reason") != "valid")
-        .select("line_id", "log_file", "line", "reason")
-        .dropDuplicates(["line_id"])
-    )
-
-
 def validation_summary(lines: DataFrame, num_keys: int = DEFAULT_NUM_KEYS) -> DataFrame:
     """Number of distinct lines per validation outcome; every outcome gets a row.
 
