@@ -12,6 +12,10 @@ steps:
    ``2**block_bits`` distinct keys.
 
 rank = offset of the block + position inside the block.
+
+When the largest group is known to be small, one ``row_number`` window is
+cheaper (fewer shuffles); :func:`ordered_rank` measures the largest group first
+and picks the single window only below ``single_window_rows``.
 """
 
 from __future__ import annotations
@@ -22,19 +26,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest group ranked by a single window: a sort of this many rows fits one task.
+SINGLE_WINDOW_ROWS = 4_000_000
+
+
 def ordered_rank(
     df: DataFrame,
     group_cols: Sequence[str],
     key_col: str,
     rank_col: str = "rank",
     block_bits: int = 12,
+    single_window_rows: int | None = SINGLE_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``rank_col``: 1-based position of the row in ascending ``key_col`` order.
 
     Keys must be integers and distinct within a group (as after a group-by on
-    ``group_cols + [key_col]``). Ties, if any, are broken arbitrarily.
+    ``group_cols + [key_col]``). Ties, if any, are broken arbitrarily. With
+    ``single_window_rows`` of None or 0 the bounded two-step form is always used.
     """
     group_cols = list(group_cols)
+    if single_window_rows:
+        largest = df.groupBy(*group_cols).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
+        if largest is None or largest <= single_window_rows:
+            order = Window.partitionBy(*group_cols).orderBy(key_col)
+            return df.withColumn(rank_col, F.row_number().over(order).cast("bigint"))
     blocked = df.withColumn("_blk", F.shiftright(F.col(key_col).cast("long"), block_bits))
     offsets = (
         blocked.groupBy(*group_cols, "_blk")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simtide.functions.ranking import ordered_rank
+from simtide.functions.ranking import SINGLE_WINDOW_ROWS, ordered_rank
 from simtide.session import ensure_checkpoint_dir
 
 DEFAULT_THRESHOLD = 3000
@@ -113,21 +113,26 @@ def pair_cosine(counts: DataFrame) -> DataFrame:
     )
 
 
-def pair_scores_as_written(counts: DataFrame, block_bits: int = 12) -> DataFrame:
+def pair_scores_as_written(
+    counts: DataFrame, block_bits: int = 12, single_window_rows: int | None = None
+) -> DataFrame:
     """Exact score next to the score of the early-stopping sorted merge.
 
     The original merge walks both sorted key lists for only ``L = max(|A|, |B|)``
     steps, and each step consumes the smallest remaining key of the union. A
     shared key therefore contributes exactly when its 1-based rank in the sorted
     union is at most ``L``. That rank is ``rank_A(p) + rank_B(p) - shared_rank(p)``,
-    all three computed with bounded windows (:func:`ordered_rank`).
+    all three computed by :func:`ordered_rank` (one window per group when the
+    largest group is small, bounded two-step windows otherwise).
     """
+    if single_window_rows is None:
+        single_window_rows = SINGLE_WINDOW_ROWS
     # The count table feeds the ranks, the sizes and both join sides: store it once.
     ensure_checkpoint_dir(counts.sparkSession)
     counts = counts.checkpoint()
-    ranked = ordered_rank(counts, ["sid"], "ip", "rk", block_bits)
+    ranked = ordered_rank(counts, ["sid"], "ip", "rk", block_bits, single_window_rows)
     sizes = counts.groupBy("sid").agg(F.count("*").alias("sz"))
-    ranked = ranked.join(F.broadcast(sizes), "sid").checkpoint()  # one size per server
+    ranked = ranked.join(F.broadcast(sizes), "sid")  # one size per server
     a, b = ranked.alias("a"), ranked.alias("b")
     shared = a.join(b, (F.col("a.ip") == F.col("b.ip")) & (F.col("a.sid") < F.col("b.sid"))).select(
         F.col("a.ip").alias("ip"),
@@ -140,7 +145,7 @@ def pair_scores_as_written(counts: DataFrame, block_bits: int = 12) -> DataFrame
         F.col("b.rk").alias("rk_b"),
         F.col("b.sz").alias("sz_b"),
     )
-    shared = ordered_rank(shared, ["sid_a", "sid_b"], "ip", "shared_rk", block_bits)
+    shared = ordered_rank(shared, ["sid_a", "sid_b"], "ip", "shared_rk", block_bits, single_window_rows)
     union_rank = F.col("rk_a") + F.col("rk_b") - F.col("shared_rk")
     product = F.col("n_a") * F.col("n_b")
     return shared.groupBy("sid_a", "sid_b").agg(

@@ -86,5 +86,8 @@ def series_vectors(loads: DataFrame) -> DataFrame:
         F.when(complete, F.sqrt("sumsq")).alias("norm"),
         F.when(complete, F.col("mean")).alias("mean"),
     )
-    vectors = ordered_rank(vectors, [], "symbol_id", "pos")
-    return vectors.withColumn("pos", F.col("pos") - 1)
+    # Positions are ranked on the ids alone, so no sort ever moves the arrays.
+    positions = ordered_rank(vectors.select("symbol_id"), [], "symbol_id", "pos").select(
+        "symbol_id", (F.col("pos") - 1).alias("pos")
+    )
+    return vectors.join(positions, "symbol_id")

@@ -25,12 +25,13 @@ def test_all_pairs(spark, nl, nr, block):
     assert got == [(a, b) for a in range(nl) for b in range(nr)]
 
 
-def test_ordered_rank_equals_row_number(spark):
+@pytest.mark.parametrize("single_window_rows", [None, 10**6])
+def test_ordered_rank_equals_row_number(spark, single_window_rows):
     rng = random.Random(5)
     rows = {(g, rng.randrange(-(2**31), 2**31)) for g in range(4) for _ in range(300)}
     rows |= {(9, k) for k in range(-20, 20)}  # a group spanning negative and positive keys
     df = spark.createDataFrame(sorted(rows), "g int, k long")
-    got = {(r.g, r.k): r.rank for r in ordered_rank(df, ["g"], "k", block_bits=3).collect()}
+    got = {(r.g, r.k): r.rank for r in ordered_rank(df, ["g"], "k", block_bits=3, single_window_rows=single_window_rows).collect()}
     for g in {g for g, _ in rows}:
         keys = sorted(k for gg, k in rows if gg == g)
         assert [got[(g, k)] for k in keys] == list(range(1, len(keys) + 1))

@@ -98,7 +98,7 @@ def test_bounded_never_exceeds_exact(spark):
     rng = random.Random(7)
     rows = [(rng.randrange(6), rng.randrange(40)) for _ in range(600)]
     counts = frequency.request_counts(spark.createDataFrame(rows, "sid int, ip int"))
-    got = pairs.pair_scores_as_written(counts, block_bits=2).collect()
+    got = pairs.pair_scores_as_written(counts, block_bits=2, single_window_rows=0).collect()
     assert got and all(0 <= r.bounded <= r.exact for r in got)
     # Brute force of the early-stopping merge.
     per = {}
