@@ -266,7 +266,12 @@ def series_kmeans_clusters(spark: SparkSession, root: str, k: int = 5, seed: int
         )
     )
     n = shaped.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(shaped)
+    if n < 2:
+        # Nothing to separate: a lone series is its own cluster.
+        return shaped.select(
+            "symbol_id", "pos", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")
+        )
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(shaped)
     centres = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
     )

@@ -127,3 +127,13 @@ def test_nearest_neighbours_match_brute_force(spark):
     approx = neighbors.approximate_neighbors(vectors, 30, 5).collect()
     hits = sum(1 for r in approx if (r.neighbor_id - 100) in sorted((q for q in vecs if q != r.symbol_id - 100), key=lambda q: (-cos(vecs[r.symbol_id - 100], vecs[q]), q))[:5])
     assert hits / (30 * 5) >= 0.9
+
+
+def test_kmeans_groups_series_by_shape(spark, scratch):
+    # Made-up prices: three rising series at different levels and three falling ones.
+    up = {sid: [level * (1 + 0.1 * t) for t in range(6)] for sid, level in ((0, 1.0), (1, 50.0), (2, 7.0))}
+    down = {sid: [level * (1 - 0.1 * t) for t in range(6)] for sid, level in ((3, 2.0), (4, 80.0), (5, 9.0))}
+    table(spark, scratch, "daily_closes", loads_for({**up, **down}), LOAD_SCHEMA)
+    got = {r.symbol_id: r.cluster for r in series.series_kmeans_clusters(spark, scratch, k=2).collect()}
+    assert len(set(got.values())) == 2
+    assert got[0] == got[1] == got[2] and got[3] == got[4] == got[5]
