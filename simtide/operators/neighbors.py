@@ -9,14 +9,13 @@ neighbours, then over the few survivors per series.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simtide.functions.keyed_random import keyed_uniform
 from simtide.functions.ranking import ordered_rank
-from simtide.operators.blockjoin import all_pairs, ordered_pairs
+from simtide.operators.blockjoin import ordered_pairs
 from simtide.session import ensure_checkpoint_dir
 
 CANDIDATE_BLOCK = 1024
@@ -82,11 +81,33 @@ def nearest_neighbors(vectors: DataFrame, n: int, k: int = 5) -> DataFrame:
     return top_k(both, k)
 
 
-def _gaussian(seed: int, plane, t) -> Column:
-    """A standard normal value per (plane, element) from two keyed uniforms (Box-Muller)."""
-    u1 = keyed_uniform(seed, "plane", plane, t, F.lit("a"))
-    u2 = keyed_uniform(seed, "plane", plane, t, F.lit("b"))
-    return F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * math.pi * u2)
+def _signature_kernel(tables: int, bits: int, d: int, seed: int, centre: list[float]):
+    """SimHash signatures of a partition's vectors, one row per (series, table).
+
+    The hyperplanes come from a seeded generator, so every task draws the same
+    ones; a signature packs the signs of ``bits`` projections into an integer.
+    """
+
+    def signatures(frames):
+        planes = np.random.default_rng(seed).standard_normal((tables * bits, d))
+        mid = np.asarray(centre, dtype=float)
+        weights = np.left_shift(1, np.arange(bits, dtype=np.int64))
+        for frame in frames:
+            m = len(frame)
+            if not m:
+                continue
+            w = np.stack([np.asarray(u, dtype=float) for u in frame["u"]]) - mid
+            signs = (w @ planes.T > 0).reshape(m, tables, bits)
+            yield pd.DataFrame(
+                {
+                    "symbol_id": np.repeat(frame["symbol_id"].to_numpy(dtype=np.int64), tables),
+                    "pos": np.repeat(frame["pos"].to_numpy(dtype=np.int64), tables),
+                    "tbl": np.tile(np.arange(tables, dtype=np.int32), m),
+                    "sig": (signs * weights).sum(axis=2).ravel().astype(np.int64),
+                }
+            )
+
+    return signatures
 
 
 def approximate_neighbors(
@@ -123,24 +144,9 @@ def approximate_neighbors(
         .select(F.transform("e", lambda x: x["c"]).alias("centre"))
         .first()["centre"]
     )
-    n_planes = tables * bits
-    planes = spark.range(n_planes).select(
-        F.col("id").cast("int").alias("pid"),
-        F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda t: _gaussian(seed, F.col("id"), t)).alias("r"),
-    )
-    centre_lit = F.array(*[F.lit(float(c)) for c in centre])
-    centred = units.select(
-        "symbol_id", "pos", F.zip_with("u", centre_lit, lambda x, c: x - c).alias("w")
-    )
-    projected = all_pairs(centred, planes, "pos", "pid", n, n_planes).select(
-        "symbol_id",
-        "pos",
-        (F.col("pid") / bits).cast("int").alias("tbl"),
-        (F.col("pid") % bits).alias("bit"),
-        F.aggregate(F.zip_with("w", "r", lambda x, y: x * y), F.lit(0.0), lambda s, e: s + e).alias("proj"),
-    )
-    signatures = projected.groupBy("symbol_id", "pos", "tbl").agg(
-        F.sum(F.when(F.col("proj") > 0, F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).otherwise(0)).alias("sig")
+    kernel = _signature_kernel(tables, bits, d, seed, [float(c) for c in centre])
+    signatures = units.select("symbol_id", "pos", "u").mapInPandas(
+        kernel, "symbol_id bigint, pos bigint, tbl int, sig bigint"
     )
     ordered = ordered_rank(
         signatures.withColumn("key", F.shiftleft(F.col("sig"), 32) + F.col("pos")), ["tbl"], "key", "r"
