@@ -23,3 +23,13 @@ def md5_uniform(text: Column) -> Column:
 def keyed_uniform(seed: int, name: str, *keys: Column) -> Column:
     """``md5_uniform('<seed>:<name>:<key1>:<key2>...')``."""
     return md5_uniform(F.concat_ws(":", F.lit(str(seed)), F.lit(name), *[k.cast("string") for k in keys]))
+
+
+def with_keyed_uniforms(df, key_cols, names=("Q_2", "Q_3"), seed: int = 42):
+    """Add (or replace) one repeatable uniform column per name, keyed by ``key_cols``.
+
+    Value of column ``name`` in a row: ``md5_uniform('<seed>:<name>:<key1>:...')``,
+    so the same row gets the same values under any partitioning or rerun.
+    """
+    keys = [F.col(c) for c in key_cols]
+    return df.withColumns({name: keyed_uniform(seed, name, *keys) for name in names})

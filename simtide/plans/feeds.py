@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from simtide.session import job_dir, read_table
 from simtide.sources import feeds as fd
+from simtide.sources.files import write_indexed_csv
 
 HEAD_ROWS = 1000
 
@@ -135,16 +136,8 @@ def head_rows(feed: DataFrame, n: int = HEAD_ROWS) -> tuple[DataFrame, DataFrame
 
 def write_head_export(head: DataFrame, path: str) -> None:
     """One CSV folder per source file, overwriting, with an unnamed index column first."""
-    (
-        head.select("file_name", F.col("row_idx").alias(""), *fd.FEED_FIELDS)
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .option("header", True)
-        .option("emptyValue", "")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    write_indexed_csv(
+        head.select("file_name", "row_idx", *fd.FEED_FIELDS), path, "row_idx", partition_by=("file_name",)
     )
 
 

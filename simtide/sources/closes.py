@@ -91,3 +91,25 @@ def series_vectors(loads: DataFrame) -> DataFrame:
         "symbol_id", (F.col("pos") - 1).alias("pos")
     )
     return vectors.join(positions, "symbol_id")
+
+
+def columns_to_vectors(wide: DataFrame, value_cols: list[str], order_col: str) -> DataFrame:
+    """Treat every value column of a wide table as one vector, ordered by ``order_col``.
+
+    Returns ``id, name, vec`` with ``id`` the column's position in ``value_cols``.
+    The table is unpivoted to long form and each column's values are gathered by
+    one aggregation keyed by the column, sorted by the row order.
+    """
+    long = wide.select(
+        order_col,
+        F.posexplode(
+            F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in value_cols])
+        ).alias("id", "cell"),
+    )
+    gathered = long.groupBy("id").agg(
+        F.first(F.col("cell.name")).alias("name"),
+        F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col("cell.v").alias("v")))).alias("e"),
+    )
+    return gathered.select(
+        F.col("id").cast("bigint").alias("id"), "name", F.transform("e", lambda x: x["v"]).alias("vec")
+    )
