@@ -118,7 +118,7 @@ def pair_scores_as_written(
 ) -> DataFrame:
     """Exact score next to the score of the early-stopping sorted merge.
 
-    The original merge walks both sorted key lists for only ``L = max(|A|, |B|)``
+    The early-stopping merge walks both sorted key lists for only ``L = max(|A|, |B|)``
     steps, and each step consumes the smallest remaining key of the union. A
     shared key therefore contributes exactly when its 1-based rank in the sorted
     union is at most ``L``. That rank is ``rank_A(p) + rank_B(p) - shared_rank(p)``,

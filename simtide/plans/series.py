@@ -231,8 +231,8 @@ def wide_closes(loads: DataFrame, symbols: DataFrame) -> DataFrame:
 def close_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Export closes as one wide CSV file (a row per date, a column per ticker).
 
-    This is the layout the triple search originally read; rows are bounded by the
-    calendar, so the single output file is written by one task.
+    This wide layout (one column per series) is what ``columns_to_vectors`` reads
+    back; rows are bounded by the calendar, so the single file is written by one task.
     """
     wide = wide_closes(_loads(spark, root), read_table(spark, root, "symbols"))
     out = job_dir(spark, "close_wide_export")

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB.
+"""Every job with a DuckDB statement of its result returns the same rows as DuckDB.
 
 Runs on the smallest tables and on the odd tables (NULLs, repeated rows and
 repeated keys).
@@ -69,12 +69,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_root, name):
+def test_matches_duckdb_sql(spark, small_root, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, small_root), small_root, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_root, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_root), odd_root, sql)
