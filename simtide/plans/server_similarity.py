@@ -254,9 +254,5 @@ def keyed_request_sample(
     same lines; the filter runs before the de-duplicating shuffle.
     """
     u = keyed_uniform(seed, "sample", F.col("line_id"))
-    return (
-        _lines(spark, root)
-        .select("line_id", "log_file", "line", u.alias("u"))
-        .filter(F.col("u") < rate)
-        .dropDuplicates(["line_id"])
-    )
+    sampled = _lines(spark, root).select("line_id", "log_file", "line", u.alias("u")).filter(F.col("u") < rate)
+    return rl.distinct_by(sampled, ["line_id"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtide.functions.timebuckets import floor_seconds
+from simtide.sources.request_logs import distinct_by
 
 BATCH_SECONDS = 2
 LATE_CUTOFF_SECONDS = 600
@@ -19,8 +20,8 @@ CHAT_COLUMNS = ("msg_id", "channel", "sent_at", "arrived_at", "value")
 
 
 def distinct_messages(chat: DataFrame) -> DataFrame:
-    """One row per ``msg_id``."""
-    return chat.dropDuplicates(["msg_id"])
+    """One row per ``msg_id`` (copies are identical rows)."""
+    return distinct_by(chat, ["msg_id"])
 
 
 def with_batch(chat: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simtide.sources.request_logs import distinct_by
+
 # The layout of a quote file, in field order.
 FEED_FIELDS = ("exchange", "ticker", "trade_date", "price", "volume", "comment")
 KEYWORD = "NASDAQ"
@@ -31,8 +33,8 @@ DIGITS_PATTERN = r"^[0-9]+$"
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``."""
-    return feed.dropDuplicates(["file_name", "line_no"])
+    """One row per ``(file_name, line_no)`` (copies are identical rows)."""
+    return distinct_by(feed, ["file_name", "line_no"])
 
 
 def raw_fields(line: Column | str = "line") -> Column:

@@ -29,6 +29,16 @@ OUTCOMES = ("blank", "bad_sid", "sid_out_of_domain", "bad_ip", "valid")
 DEFAULT_NUM_KEYS = 100
 
 
+def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for tables whose rows with equal keys are identical copies.
+
+    Keys are almost all unique, so a map-side partial aggregation would hash
+    every row and remove little; hash-partitioning on the keys first lets the
+    de-duplication run once, after the single shuffle.
+    """
+    return df.repartition(*keys).dropDuplicates(keys)
+
+
 def int_field(field: Column) -> Column:
     """A text field as INT, or NULL when it is not a plain 32-bit integer."""
     return F.when(field.rlike(INT_FIELD_PATTERN), field.try_cast("int"))
@@ -63,10 +73,11 @@ def parsed_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Fields are parsed once, before the de-duplicating shuffle on ``line_id``.
     """
-    return (
-        with_fields(lines.filter(F.col("line") != "").select("line_id", "line", *keep))
-        .select("line_id", "sid", "ip", *keep)
-        .dropDuplicates(["line_id"])
+    return distinct_by(
+        with_fields(lines.filter(F.col("line") != "").select("line_id", "line", *keep)).select(
+            "line_id", "sid", "ip", *keep
+        ),
+        ["line_id"],
     )
 
 
@@ -89,11 +100,11 @@ def validation_summary(lines: DataFrame, num_keys: int = DEFAULT_NUM_KEYS) -> Da
     The counts are conditional aggregates of a single global aggregation (partial
     per task, one tiny final merge), then unpivoted into one row per outcome.
     """
-    distinct = (
+    distinct = distinct_by(
         with_fields(lines.select("line_id", "line"))
         .withColumn("outcome", outcome(num_keys))
-        .select("line_id", "outcome")
-        .dropDuplicates(["line_id"])
+        .select("line_id", "outcome"),
+        ["line_id"],
     )
     wide = distinct.agg(
         *[F.count_if(F.col("outcome") == o).cast("bigint").alias(o) for o in OUTCOMES]
