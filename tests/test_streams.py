@@ -130,3 +130,19 @@ def test_streamed_request_rate_equals_batch(spark, scratch):
     batch = srv.server_request_rate(spark, root)
     key = ("minute_start", "sid")
     assert sorted(map(tuple, streamed.orderBy(*key).collect())) == sorted(map(tuple, batch.orderBy(*key).collect()))
+
+
+def test_request_ingest_resumes_without_losing_or_repeating(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/ingest"
+    os.makedirs(src)
+    lines = [(i, "f", at(i), at(i), text) for i, text in enumerate(["1,5", "2,x", "", "3,7", "150,1"])]
+    drop_file(spark, src, "a", lines[:3], LINES)
+    clean, quarantine = R.run_ingest(spark, src, out)
+    assert sorted(r.line_id for r in clean.collect()) == [0]
+    # More lines arrive, with repeated deliveries of lines already ingested.
+    drop_file(spark, src, "b", lines[3:] + lines[:2], LINES)
+    clean, quarantine = R.run_ingest(spark, src, out)
+    assert sorted((r.line_id, r.sid, r.ip) for r in clean.collect()) == [(0, 1, 5), (3, 3, 7)]
+    assert sorted((r.line_id, r.reason) for r in quarantine.collect()) == [
+        (1, "bad_ip"), (2, "blank"), (4, "sid_out_of_domain")
+    ]
