@@ -236,8 +236,8 @@ def approx_distinct_clients(spark: SparkSession, root: str, num_keys: int = NUM_
 def approx_heavy_clients(
     spark: SparkSession, root: str, num_keys: int = NUM_KEYS, fraction: float = 0.01
 ) -> DataFrame:
-    """Per server, the addresses sending at least ``fraction`` of its requests."""
-    return sketches.heavy_clients(_counts(spark, root, num_keys), fraction)
+    """Per server, the addresses sending at least ``fraction`` of its requests (approximate counts)."""
+    return sketches.heavy_clients(rl.valid_requests(_lines(spark, root), num_keys), fraction)
 
 
 def approx_server_pair_scores(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
