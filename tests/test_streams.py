@@ -146,3 +146,17 @@ def test_request_ingest_resumes_without_losing_or_repeating(spark, scratch):
     assert sorted((r.line_id, r.reason) for r in quarantine.collect()) == [
         (1, "bad_ip"), (2, "blank"), (4, "sid_out_of_domain")
     ]
+
+
+def test_top_words_resume_from_checkpoint(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/tw"
+    os.makedirs(src)
+    # Made-up messages: "hot" in every message, a long tail of single words.
+    rows = [(i, "#x", at(i), at(i), f"hot t{i}") for i in range(200)]
+    drop_file(spark, src, "a", rows[:100], CHAT)
+    first = {r.word: r.n_est for r in run_top_words(spark, src, out, support=0.2, k=10).collect()}
+    drop_file(spark, src, "b", rows[100:] + rows[:5], CHAT)  # with repeated deliveries
+    second = {r.word: r.n_est for r in run_top_words(spark, src, out, support=0.2, k=10).collect()}
+    assert set(first) == set(second) == {"hot"}
+    assert 100 - 200 / 11 <= first["hot"] <= 100
+    assert 200 - 400 / 11 <= second["hot"] <= 200
