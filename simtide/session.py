@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job tables, stream checkpoints and ``DataFrame.checkpoint()`` output.
 
-    Job tables, stream checkpoints and ``DataFrame.checkpoint()`` output all live
-    under it, so every executor of a cluster sees them. It is read from the
-    session and never invented here.
+    It is ``spark.checkpoint.dir`` or, where that is unset, a folder in the session's
+    warehouse, which the executors of a cluster share as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return path.rstrip("/")
 
 
