@@ -125,7 +125,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int, powers: Powe
         if b - a >= width:
             yield np.unique(total[a : b - width + 1])
         elif b > a:
-            short = (hashes[a:b] * _SHINGLE_KEYS[: b - a]).sum(dtype=np.uint64) + _SHINGLE_KEYS[15] * np.uint64(b - a)
-            yield mix(np.array([short], np.uint64))
+            parts = np.append(hashes[a:b], np.uint64(b - a)) * np.append(_SHINGLE_KEYS[: b - a], _SHINGLE_KEYS[15])
+            yield mix(parts.sum(keepdims=True, dtype=np.uint64))
         else:
             yield np.empty(0, np.uint64)
