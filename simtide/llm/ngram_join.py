@@ -140,14 +140,15 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return pairs.join(left, "a").join(right, "b").select("a", "b", "packed_a", "bytes_a", "packed_b", "bytes_b").mapInArrow(compare, "a long, b long")
 
 
-def star_pairs(sets: DataFrame) -> DataFrame:
-    """For each document the one pivot that shares most of some of its prefix shingles.
+def star_pairs(sets: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For each representative the one pivot that shares most of some of its prefix shingles.
 
     Shingles and neighbouring size classes group the documents; the smallest id of a group is its pivot.
     """
     size = F.floor(F.log("n") / F.log(F.lit(1.25)))
     few = F.slice(F.array_sort(F.transform("prefix", lambda t: F.xxhash64(t))), 1, STAR_TOKENS)
-    keys = sets.select("doc_id", F.explode(few).alias("token"), size.alias("size")).select(
+    slim = sets.select("doc_id", few.alias("few"), size.alias("size")).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keys = slim.select("doc_id", F.explode("few").alias("token"), "size").select(
         "doc_id", F.explode(F.array(F.xxhash64("token", "size"), F.xxhash64("token", F.col("size") + 1))).alias("key")
     )
     pivots = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
@@ -159,18 +160,51 @@ def star_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
+def shared_postings(postings: DataFrame) -> DataFrame:
+    """The rows of ``postings`` whose ``token`` occurs in more than one ``component``.
+
+    Rows are read in token order as a stream; only a token's rows so far are held back.
+    """
+    names = postings.columns
+    token_at, component_at = names.index("token"), names.index("component")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.RecordBatch | None = None
+        for batch in batches:
+            if held is not None and held.num_rows:
+                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            token = batch.column(token_at).to_numpy()
+            stop = int(np.searchsorted(token, token[-1])) if len(token) else 0  # the last token may go on
+            yield batch.slice(0, stop).filter(mixed(batch.slice(0, stop)))
+            held = batch.slice(stop)
+        if held is not None:
+            yield held.filter(mixed(held))
+
+    def mixed(batch: pa.RecordBatch) -> pa.Array:
+        token, component = (batch.column(i).to_numpy() for i in (token_at, component_at))
+        if not len(token):
+            return pa.array([], pa.bool_())
+        first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+        several = np.minimum.reduceat(component, first) < np.maximum.reduceat(component, first)
+        return pa.array(np.repeat(several, np.diff(np.append(first, len(token)))))
+
+    return postings.repartition("token").sortWithinPartitions("token").mapInArrow(keep, postings.schema)
+
+
 def cross_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different components that share enough prefix shingles and are of similar size."""
+    """Pairs from different components that share enough prefix shingles and are of similar size.
+
+    ``components`` (``doc_id, component``) has the documents to pair.
+    """
     spark = sets.sparkSession
     extra = F.col("i") - (F.col("n") - F.ceil(F.col("n") * percent / 100)) + 1
     postings = (
-        sets.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        sets.select("doc_id", "n", "matches", "prefix").join(components, "doc_id")
         .select("doc_id", "n", "matches", "component", F.posexplode("prefix").alias("i", "token"))
-        .select("doc_id", "n", "matches", "component", "token", F.greatest(extra, F.lit(1)).cast("int").alias("level"))
+        .select("token", "doc_id", "component", F.col("n").cast("int").alias("n"), "matches", F.greatest(extra, F.lit(1)).cast("int").alias("level"))
     )
-    mixed = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     path = f"{job_dir(spark, 'ngram')}/postings"
-    postings.join(mixed.select("token"), "token", "left_semi").write.parquet(path)
+    shared_postings(postings).write.parquet(path)
     shared = spark.read.parquet(path)
     # Components that meet at a shingle first, then their documents: no pair within a component is ever made.
     there = shared.select("token", "component").distinct()
@@ -199,14 +233,12 @@ def linked_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
     sets = spark.read.parquet(f"{path}/sets")
     sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first")).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
-    firsts = classes.filter("first IS NOT NULL").select(F.col("first").alias("doc_id"), "digest")
-    joined = sets.join(firsts, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
-    joined.select("doc_id", "n", "matches", "prefix").write.parquet(f"{path}/firsts")
-    sets_of_firsts = spark.read.parquet(f"{path}/firsts")
-
-    verified(star_pairs(sets_of_firsts), docs, width, percent).write.parquet(f"{path}/links/step=1")
-    components = _components(spark.read.parquet(f"{path}/links/step=1"))
-    verified(cross_pairs(sets_of_firsts, components, percent), docs, width, percent).write.parquet(f"{path}/links/step=2")
+    firsts = classes.filter("first IS NOT NULL").select(F.col("first").alias("doc_id")).distinct()
+
+    verified(star_pairs(sets, firsts), docs, width, percent).write.parquet(f"{path}/links/step=1")
+    stars = firsts.join(_components(spark.read.parquet(f"{path}/links/step=1")), "doc_id", "left")
+    stars = stars.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+    verified(cross_pairs(sets, stars, percent), docs, width, percent).write.parquet(f"{path}/links/step=2")
     components = _components(spark.read.parquet(f"{path}/links")).withColumnRenamed("doc_id", "first")
     labels = classes.join(components, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     return sets.join(labels, "digest", "left").select(
