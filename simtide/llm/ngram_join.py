@@ -1,10 +1,10 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
 The join is exact and uses adaptive multi-match prefixes. All shingles have one global
-order, rare ones first. Two similar documents must share at least ``m`` of the first
-shingles of both, if those prefixes are ``m - 1`` longer than for one shared shingle. A
+order, rare ones first, and documents meet at the first shingles of both. How many of them
+a pair must share before it is verified follows from the sizes and the prefix lengths. A
 document whose prefix reaches frequent shingles, and so would meet many candidates, takes
-a longer prefix and asks for more shared shingles before a pair is verified.
+a longer prefix, which asks for correspondingly more shared shingles.
 
 Frequencies are estimated from a table of counters of fixed size that covers every
 shingle of every document; they only set the order, never what is compared.
@@ -69,10 +69,10 @@ def frequency_levels(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
 
 
 def set_prefixes(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id, n, digest, matches, prefix``: set size and digest, and the shingles to match on.
+    """``doc_id, n, digest, prefix``: set size and digest, and the first shingles in the global order.
 
-    ``prefix`` has the document's first shingles in the global order; its last
-    ``matches - 1`` ones only count for pairs in which both ask for as many matches.
+    The prefix is as long as it takes to share at least one shingle with every similar
+    document, and longer by one for each frequency level that it reaches.
     """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
@@ -84,21 +84,21 @@ def set_prefixes(docs: DataFrame, levels: np.ndarray, width: int, percent: int)
                 for tokens in shingle_sets(data, offsets, width, powers):
                     n = len(tokens)
                     if n == 0:
-                        rows.append((0, None, 0, None))
+                        rows.append((0, None, None))
                         continue
                     level = shared.value[(tokens & np.uint64(SLOTS - 1)).astype(np.int64)].astype(np.uint64)
                     overlap = -(-percent * n // 100)
                     key = np.sort((level << np.uint64(60)) | (tokens >> np.uint64(4)))[: n - overlap + MAX_MATCHES]
                     matches = min(1 + int(key[n - overlap] >> np.uint64(60)), MAX_MATCHES, overlap)
-                    rows.append((n, hashlib.md5(tokens.tobytes()).digest(), matches, key[: n - overlap + matches].view(np.int64)))
-                n, digest, matches, prefix = zip(*rows, strict=True)
+                    rows.append((n, hashlib.md5(tokens.tobytes()).digest(), key[: n - overlap + matches].view(np.int64)))
+                n, digest, prefix = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:stop], pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(matches, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))],
-                    ["doc_id", "n", "digest", "matches", "prefix"],
+                    [batch.column(0)[first:stop], pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
+                    ["doc_id", "n", "digest", "prefix"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        compute, "doc_id long, n long, digest binary, matches int, prefix array<long>"
+        compute, "doc_id long, n long, digest binary, prefix array<long>"
     )
 
 
@@ -197,11 +197,9 @@ def cross_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
     ``components`` (``doc_id, component``) has the documents to pair.
     """
     spark = sets.sparkSession
-    extra = F.col("i") - (F.col("n") - F.ceil(F.col("n") * percent / 100)) + 1
     postings = (
-        sets.select("doc_id", "n", "matches", "prefix").join(components, "doc_id")
-        .select("doc_id", "n", "matches", "component", F.posexplode("prefix").alias("i", "token"))
-        .select("token", "doc_id", "component", F.col("n").cast("int").alias("n"), "matches", F.greatest(extra, F.lit(1)).cast("int").alias("level"))
+        sets.select("doc_id", "n", "prefix").dropDuplicates(["doc_id"]).join(components, "doc_id")
+        .select(F.explode("prefix").alias("token"), "doc_id", "component", F.col("n").cast("int").alias("n"), (F.col("n") - F.size("prefix")).cast("int").alias("rest"))
     )
     path = f"{job_dir(spark, 'ngram')}/postings"
     shared_postings(postings).write.parquet(path)
@@ -209,12 +207,14 @@ def cross_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
     # Components that meet at a shingle first, then their documents: no pair within a component is ever made.
     there = shared.select("token", "component").distinct()
     meet = there.select("token", F.col("component").alias("component_a")).join(there.select("token", F.col("component").alias("component_b")), "token").filter("component_a < component_b")
-    a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "doc_id", "n", "matches", "level"))) for side in "ab")
-    matches = F.least("matches_a", "matches_b")
+    a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "doc_id", "n", "rest"))) for side in "ab")
+    # Shingles that two documents share outside both prefixes all come after the end of the prefix that
+    # ends first, so there are at most as many as that document has left.
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent)) - F.greatest("rest_a", "rest_b")
     return (
         meet.join(a, ["token", "component_a"]).join(b, ["token", "component_b"])
-        .filter((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (F.greatest("level_a", "level_b") <= matches))
-        .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), matches.alias("needed"))
+        .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), needed.alias("needed"))
         .agg(F.count("*").alias("shared")).filter("shared >= needed").select("a", "b")
     )
 
