@@ -1,8 +1,8 @@
 """Toxicity from two Kneser-Ney language models, one per class.
 
 The models predict the next letter from the four before it. Both interpolate their
-own counts with one shared backoff distribution, made from the counts of both, so text
-that neither class has seen often scores the same under both.
+own counts with one shared backoff distribution, made from the continuation counts of
+both, so text that neither class has seen often scores the same under both.
 
 Toxic documents consist mostly of ordinary words. So under the toxic hypothesis every
 word comes from the toxic model with a small probability and else from the ordinary
@@ -105,10 +105,9 @@ def likelihood_ratios(counts: np.ndarray, discount: float = 0.75) -> np.ndarray:
     for order in range(1, ORDER):  # continuation counts: how many different beginnings a shorter gram has
         beginnings = seen.reshape(-1, SYMBOLS**order).sum(0, dtype=np.float32)
         backoff = _interpolate(beginnings, backoff, discount).ravel()
-    backoff = _interpolate(counts.sum(0), backoff, discount).reshape(SYMBOLS, -1)
     ratios = np.empty((SYMBOLS, TABLE // SYMBOLS), np.float16)
     for first, by_class in enumerate(zip(*counts.reshape(2, SYMBOLS, -1), strict=True)):
-        ordinary, toxic = (_interpolate(c, backoff[first], discount).ravel() for c in by_class)
+        ordinary, toxic = (_interpolate(c, backoff, discount).ravel() for c in by_class)
         ratios[first] = np.log(toxic) - np.log(ordinary)
     return ratios.ravel()
 
