@@ -240,11 +240,15 @@ def _split_payloads(pieces: DataFrame, placed: DataFrame, records: DataFrame) ->
     Only these records' pieces are read again and gathered, one record at a time.
     """
     broken = placed.join(records, ["file", "start"]).filter(~F.col("whole")).select("file", "start", "next")
-    parts = (
+    # Stored first, as it is mostly small or empty: Spark then need not move the payloads for the next join.
+    path = f"{job_dir(pieces.sparkSession, 'warc')}/parts"
+    (
         placed.select("file", "block", "k", F.col("start").alias("at"))
         .join(broken.withColumnRenamed("file", "of"), (F.col("file") == F.col("of")) & F.col("at").between(F.col("start"), F.col("next") - 1))
         .select("file", "block", "k", "start", "next", "at")
+        .write.parquet(path)
     )
+    parts = pieces.sparkSession.read.parquet(path)
     gathered = (
         pieces.join(parts, ["file", "block", "k"])
         .groupBy("file", "start", "next")
