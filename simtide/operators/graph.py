@@ -56,6 +56,8 @@ def connected_components(
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components have not settled after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").cast("bigint").alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias(node_col), F.col("label").alias("component"), "component_size"

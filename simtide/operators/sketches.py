@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from simtide.operators.pairs import key_pairs
 
 
-def distinct_clients(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_clients(valid: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Exact requests and estimated distinct clients per server.
 
-    HyperLogLog++ with relative standard deviation ``rsd``: at 0.01 an error of 5%
-    is five standard deviations away. Small cardinalities are counted exactly by
-    the sketch's sparse mode.
+    A HyperLogLog sketch of ``2 ** log2_registers`` registers: with 14, a relative standard
+    deviation below 1%, and less for few clients, which the sketch lists one by one.
     """
     return valid.groupBy("sid").agg(
         F.count("*").cast("bigint").alias("n_requests"),
-        F.approx_count_distinct("ip", rsd).cast("bigint").alias("n_clients_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", log2_registers)).cast("bigint").alias("n_clients_est"),
     )
 
 

@@ -27,9 +27,9 @@ KEYWORD = "NASDAQ"
 _COMMA_EVEN_AFTER = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _COMMA_ODD_AFTER = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then ASCII digits only (no spaces, no full-width digits).
-INT_FIELD_PATTERN = r"^[+-]?[0-9]+$"
+INT_FIELD_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Validation outcomes, in the order they are checked.
 OUTCOMES = ("blank", "bad_sid", "sid_out_of_domain", "bad_ip", "valid")

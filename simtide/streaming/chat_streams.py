@@ -1,9 +1,9 @@
 """Structured Streaming jobs over the chat message stream.
 
 Every job reads chat lines as a file stream in arrival order, drops repeated
-deliveries of a message with bounded state (copies are identical rows, so
-``(msg_id, arrived_at)`` with a watermark on ``arrived_at`` finds them), and
-resumes from its checkpoint after a stop.
+deliveries of a message (copies are identical rows) and resumes from its checkpoint
+after a stop. The ids seen stay in the stream's state without a watermark, as that
+would also drop new messages that are read out of order.
 
 Per-batch outputs go through :func:`~simtide.streaming.runner.epoch_sink`: a
 micro-batch's partial result lands in its own folder, replaced if the batch is
@@ -26,15 +26,11 @@ from simtide.streaming.runner import (
     run_available,
 )
 
-# How far apart two deliveries of one message may arrive and still be recognised.
-DEDUP_DELAY = "10 minutes"
-
 
 def messages_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Chat lines as a stream, each message once."""
     return (
         read_stream(spark, source, max_files_per_trigger)
-        .withWatermark("arrived_at", DEDUP_DELAY)
         .dropDuplicates(["msg_id", "arrived_at"])
     )
 

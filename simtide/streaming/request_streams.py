@@ -5,8 +5,8 @@
 * :func:`run_overlap` keeps per-address request counts in streaming state and
   publishes the server-pair overlap scores after every micro-batch.
 
-Repeated deliveries are identical rows, so ``(line_id, ingested_at)`` with a
-watermark on ``ingested_at`` recognises them with bounded state.
+Repeated deliveries are identical rows, recognised by ``(line_id, ingested_at)``. The
+state has no watermark, as that would also drop new lines that are read out of order.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from simtide.sources import request_logs as rl
 from simtide.sources import versioned
 from simtide.streaming.runner import read_epochs, read_stream, run_available
 
-DEDUP_DELAY = "2 days"
-
 INGEST_COLUMNS = ("line_id", "log_file", "logged_at", "ingested_at", "sid", "ip")
 QUARANTINE_COLUMNS = ("line_id", "log_file", "line", "reason")
 
@@ -34,7 +32,6 @@ def lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     """Request lines as a stream, each ``line_id`` once."""
     return (
         read_stream(spark, source, max_files_per_trigger)
-        .withWatermark("ingested_at", DEDUP_DELAY)
         .dropDuplicates(["line_id", "ingested_at"])
     )
 

@@ -30,7 +30,7 @@ def test_typed_csv_turns_unfit_fields_into_null(spark, scratch):
 
 
 def test_head_export_with_unnamed_index(spark, scratch):
-    path = f"{scratch}/MS1.txt"
+    path = f"{scratch}/quotes.txt"
     write(path, ["name,price", "AAA,1.5", "BBB,", "CCC,3.5"])
     df = files.inferred_csv(spark, path)
     head = files.head_rows(df, 2, files.in_file_order(df))

@@ -1,6 +1,7 @@
 """Request-log parsing and pair scores on small hand-built logs."""
 
 import datetime as dt
+from collections import Counter
 
 from helpers import table
 from simtide.operators import frequency, pairs
@@ -100,27 +101,19 @@ def test_bounded_never_exceeds_exact(spark):
     counts = frequency.request_counts(spark.createDataFrame(rows, "sid int, ip int"))
     got = pairs.pair_scores_as_written(counts, block_bits=2, single_window_rows=0).collect()
     assert got and all(0 <= r.bounded <= r.exact for r in got)
-    # Brute force of the early-stopping merge.
+    # Only the smallest addresses of both servers count, as many as the longer vector has.
     per = {}
     for s, ip in rows:
-        per.setdefault(s, {}).setdefault(ip, 0)
-        per[s][ip] += 1
+        per.setdefault(s, Counter())[ip] += 1
     for r in got:
         a, b = per[r.sid_a], per[r.sid_b]
-        ka, kb = sorted(a), sorted(b)
-        total, j, k = 0, 0, 0
-        for _ in range(max(len(ka), len(kb))):
-            if ka[j] < kb[k]:
-                j += 1
-            elif ka[j] > kb[k]:
-                k += 1
-            else:
-                total += a[ka[j]] * b[kb[k]]
-                j += 1
-                k += 1
-            if j >= len(ka) or k >= len(kb):
-                break
-        assert r.bounded == total
+        reached = sorted(a.keys() | b.keys())[: max(len(a), len(b))]
+        assert r.bounded == sum(a[ip] * b[ip] for ip in reached)
+
+
+def test_fields_with_line_ends_are_no_integers(spark):
+    lines = spark.createDataFrame([("3,4",), ("3,4\r",), ("3\n,4",)], "line string")
+    assert [(r.sid, r.ip) for r in rl.with_fields(lines).collect()] == [(3, 4), (3, None), (None, 4)]
 
 
 def test_input_rows_ignore_blank_lines_and_copies(spark):
