@@ -20,6 +20,7 @@ Large groups of copies do not become pairs:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -202,17 +203,21 @@ def cross_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
         .select(F.explode("prefix").alias("token"), "doc_id", "component", F.col("n").cast("int").alias("n"), (F.col("n") - F.size("prefix")).cast("int").alias("rest"))
     )
     path = f"{job_dir(spark, 'ngram')}/postings"
-    shared_postings(postings).write.parquet(path)
+    # Similar documents are in the same size class or in neighbouring ones.
+    size = F.floor(F.log("n") / math.log(1.01 * max(100 / percent, 1.25))).cast("int")
+    shared_postings(postings).withColumn("size", size).write.parquet(path)
     shared = spark.read.parquet(path)
     # Components that meet at a shingle first, then their documents: no pair within a component is ever made.
-    there = shared.select("token", "component").distinct()
-    meet = there.select("token", F.col("component").alias("component_a")).join(there.select("token", F.col("component").alias("component_b")), "token").filter("component_a < component_b")
-    a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "doc_id", "n", "rest"))) for side in "ab")
+    there = shared.select("token", "size", "component").distinct()
+    larger = there.select("token", F.col("size").alias("size_a"), F.col("component").alias("component_a"), F.col("size").alias("class"))
+    smaller = there.select("token", F.col("size").alias("size_b"), F.col("component").alias("component_b"), F.explode(F.array("size", F.col("size") + 1)).alias("class"))
+    meet = larger.join(smaller, ["token", "class"]).filter("component_a < component_b OR (component_a > component_b AND size_a > size_b)").drop("class")
+    a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "component", "doc_id", "n", "rest"))) for side in "ab")
     # Shingles that two documents share outside both prefixes all come after the end of the prefix that
     # ends first, so there are at most as many as that document has left.
     needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent)) - F.greatest("rest_a", "rest_b")
     return (
-        meet.join(a, ["token", "component_a"]).join(b, ["token", "component_b"])
+        meet.join(a, ["token", "size_a", "component_a"]).join(b, ["token", "size_b", "component_b"])
         .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), needed.alias("needed"))
         .agg(F.count("*").alias("shared")).filter("shared >= needed").select("a", "b")

@@ -51,6 +51,27 @@ def test_chat_round_trip_and_mask(spark):
     assert chat_format.chat_round_trip(table.limit(0)).count() == 0
 
 
+def test_ngram_join_of_documents_that_share_passages(spark):
+    """Made-up documents of common passages with few words of their own, close to the threshold."""
+    rng = random.Random(8)
+    passages = [prose(rng, 40) for _ in range(5)]
+    texts = []
+    for _ in range(90):
+        words = " ".join(p for p in passages if p is not rng.choice(passages)).split()
+        for at in rng.sample(range(len(words)), rng.randint(0, 3)):
+            words[at] = prose(rng, 1)
+        texts.append(" ".join(words + prose(rng, rng.randint(0, 12)).split()))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    pairs = [(a, b) for b in range(90) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(pairs) > 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prefixes = ngram_join.set_prefixes(docs, ngram_join.frequency_levels(docs), 5, 80)
+    alone = docs.select("doc_id", docs.doc_id.alias("component"))
+    found = {tuple(sorted(row)) for row in ngram_join.cross_pairs(prefixes, alone, 80).collect()}
+    assert set(pairs) <= found
+    assert len(found) < 90 * 89 / 2
+
+
 def test_ngram_join_equals_brute_force(spark):
     rng = random.Random(5)
     base = [prose(rng, 60) for _ in range(4)]
