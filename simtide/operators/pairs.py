@@ -11,10 +11,9 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simtide.functions.ranking import SINGLE_WINDOW_ROWS, ordered_rank
 from simtide.session import ensure_checkpoint_dir
 
 DEFAULT_THRESHOLD = 3000
@@ -68,13 +67,12 @@ def all_pair_scores(
 ) -> DataFrame:
     """Every pair of the domain with its score (0 when nothing is shared) and a flag.
 
-    Scores are at most ``num_keys*(num_keys-1)/2`` rows, a bound fixed by the
-    parameter, so they are broadcast onto the generated pair grid.
+    Scores are joined onto the generated pair grid.
     """
     scores = pair_scores(counts).select("sid_a", "sid_b", "score")
     return (
         key_pairs(spark, num_keys)
-        .join(F.broadcast(scores), ["sid_a", "sid_b"], "left")
+        .join(scores, ["sid_a", "sid_b"], "left")
         .select(
             "sid_a",
             "sid_b",
@@ -100,11 +98,10 @@ def pair_cosine(counts: DataFrame) -> DataFrame:
     )
     na = norms.select(F.col("sid").alias("sid_a"), F.col("norm").alias("norm_a"))
     nb = norms.select(F.col("sid").alias("sid_b"), F.col("norm").alias("norm_b"))
-    # One norm per server: the tables are bounded by the server domain.
     return (
         pair_scores(counts)
-        .join(F.broadcast(na), "sid_a")
-        .join(F.broadcast(nb), "sid_b")
+        .join(na, "sid_a")
+        .join(nb, "sid_b")
         .select(
             "sid_a",
             "sid_b",
@@ -113,46 +110,54 @@ def pair_cosine(counts: DataFrame) -> DataFrame:
     )
 
 
-def pair_scores_as_written(
-    counts: DataFrame, block_bits: int = 12, single_window_rows: int | None = None
-) -> DataFrame:
+def pair_scores_as_written(counts: DataFrame, block_bits: int = 12) -> DataFrame:
     """Exact score next to the score of the early-stopping sorted merge.
 
-    The early-stopping merge walks both sorted key lists for only ``L = max(|A|, |B|)``
-    steps, and each step consumes the smallest remaining key of the union. A
-    shared key therefore contributes exactly when its 1-based rank in the sorted
-    union is at most ``L``. That rank is ``rank_A(p) + rank_B(p) - shared_rank(p)``,
-    all three computed by :func:`ordered_rank` (one window per group when the
-    largest group is small, bounded two-step windows otherwise).
+    The early-stopping merge takes only the first ``max(|A|, |B|)`` addresses of the two
+    servers' sorted union. Addresses are cut into blocks of ``2**block_bits``; running
+    totals per pair tell which blocks lie wholly within that limit and count in full.
+    Only in the one block per pair that crosses the limit are single addresses ranked.
     """
-    if single_window_rows is None:
-        single_window_rows = SINGLE_WINDOW_ROWS
-    # The count table feeds the ranks, the sizes and both join sides: store it once.
     ensure_checkpoint_dir(counts.sparkSession)
-    counts = counts.checkpoint()
-    ranked = ordered_rank(counts, ["sid"], "ip", "rk", block_bits, single_window_rows)
-    sizes = counts.groupBy("sid").agg(F.count("*").alias("sz"))
-    ranked = ranked.join(F.broadcast(sizes), "sid")  # one size per server
-    a, b = ranked.alias("a"), ranked.alias("b")
-    shared = a.join(b, (F.col("a.ip") == F.col("b.ip")) & (F.col("a.sid") < F.col("b.sid"))).select(
-        F.col("a.ip").alias("ip"),
-        F.col("a.sid").alias("sid_a"),
-        F.col("a.n").alias("n_a"),
-        F.col("a.rk").alias("rk_a"),
-        F.col("a.sz").alias("sz_a"),
-        F.col("b.sid").alias("sid_b"),
-        F.col("b.n").alias("n_b"),
-        F.col("b.rk").alias("rk_b"),
-        F.col("b.sz").alias("sz_b"),
+    counts = counts.withColumn("block", F.shiftright("ip", block_bits)).checkpoint()
+    so_far = Window.partitionBy("sid").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = counts.groupBy("sid", "block").agg(F.count("*").alias("held")).select(
+        "sid", "block", "held", F.sum("held").over(so_far).alias("through"),
+        F.sum("held").over(Window.partitionBy("sid")).alias("size"),
     )
-    shared = ordered_rank(shared, ["sid_a", "sid_b"], "ip", "shared_rk", block_bits, single_window_rows)
-    union_rank = F.col("rk_a") + F.col("rk_b") - F.col("shared_rk")
+
+    def of(table: DataFrame, side: str) -> DataFrame:
+        keys = ("ip", "block")
+        return table.select(*(F.col(c) if c in keys else F.col(c).alias(f"{c}_{side}") for c in table.columns))
+
     product = F.col("n_a") * F.col("n_b")
-    return shared.groupBy("sid_a", "sid_b").agg(
-        F.sum(product).cast("bigint").alias("exact"),
-        F.sum(
-            F.when(union_rank <= F.greatest("sz_a", "sz_b"), product).otherwise(0)
-        ).cast("bigint").alias("bounded"),
+    pair = ("sid_a", "sid_b")
+    common = (
+        of(counts, "a").join(of(counts, "b"), ["ip", "block"]).filter("sid_a < sid_b")
+        .groupBy(*pair, "block").agg(F.count("*").alias("shared"), F.sum(product).alias("product"))
+        .join(of(blocks, "a"), ["sid_a", "block"]).join(of(blocks, "b"), ["sid_b", "block"])
+    )
+    so_far = Window.partitionBy(*pair).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    shared_through = F.sum("shared").over(so_far)
+    common = common.select(
+        *pair, "block", "product",
+        F.greatest("size_a", "size_b").alias("limit"),
+        (F.col("through_a") + F.col("through_b") - shared_through).alias("last"),
+        (F.col("through_a") - F.col("held_a") + F.col("through_b") - F.col("held_b") - shared_through + F.col("shared")).alias("before"),
+    ).checkpoint()
+
+    # The crossing blocks: rank their addresses in the union of both servers.
+    crossing = common.filter("before < limit AND last > limit").select(*pair, "block", (F.col("limit") - F.col("before")).alias("room"))
+    either = crossing.select(*pair, "block", "room", F.explode(F.array(*pair)).alias("sid")).join(counts, ["sid", "block"])
+    union = either.groupBy(*pair, "room", "ip").agg(
+        F.max(F.when(F.col("sid") == F.col("sid_a"), F.col("n"))).alias("n_a"),
+        F.max(F.when(F.col("sid") == F.col("sid_b"), F.col("n"))).alias("n_b"),
+    )
+    place = F.row_number().over(Window.partitionBy(*pair).orderBy("ip"))
+    cut = union.withColumn("place", place).filter("place <= room").select(*pair, F.lit(0).alias("exact"), product.alias("bounded"))
+    whole = common.select(*pair, F.col("product").alias("exact"), F.when(F.col("last") <= F.col("limit"), F.col("product")).alias("bounded"))
+    return whole.unionByName(cut).groupBy(*pair).agg(
+        F.sum("exact").cast("bigint").alias("exact"), F.coalesce(F.sum("bounded"), F.lit(0)).cast("bigint").alias("bounded")
     )
 
 

@@ -14,6 +14,7 @@ from simtide.sources import feeds as fd
 from simtide.sources.files import write_indexed_csv
 
 HEAD_ROWS = 1000
+TYPED_SCHEMA = "exchange string, ticker string, trade_date date, price double, volume bigint, comment string"
 
 KEYWORD_LINES_SQL = """
 SELECT DISTINCT file_name, line_no, line FROM feed_lines WHERE contains(line, 'NASDAQ')
@@ -100,8 +101,21 @@ def feed_file_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines that fail the header layout or types, with the first reason."""
-    return fd.quarantined(_feed(spark, root))
+    """Data lines that fail the header layout or types, with the first reason.
+
+    One pass writes two tables to a fresh folder: ``status=typed`` has the typed values of
+    the lines that pass, ``status=quarantine`` the lines that fail, which are returned.
+    """
+    out = job_dir(spark, "feed_quarantine")
+    status = F.when(F.col("reason").isNull(), "typed").otherwise("quarantine")
+    fd.checked_rows(_feed(spark, root)).withColumn("status", status).write.partitionBy("status").parquet(out)
+    return load_status(spark, out, "quarantine").select("file_name", "line_no", "line", "reason")
+
+
+def load_status(spark: SparkSession, path: str, status: str) -> DataFrame:
+    """The ``typed`` or the ``quarantine`` table that :func:`feed_quarantine` wrote to ``path``."""
+    schema = f"file_name string, line_no bigint, {TYPED_SCHEMA}, line string, reason string, status string"
+    return spark.read.schema(schema).parquet(path).filter(F.col("status") == status).drop("status")
 
 
 def feed_csv_load(spark: SparkSession, root: str) -> DataFrame:

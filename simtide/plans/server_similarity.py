@@ -122,7 +122,9 @@ def server_overlap_report(
     lines = _lines(spark, root)
     parsed = rl.parsed_requests(lines)
     counts = frequency.request_counts(parsed.filter(rl.is_valid(num_keys)))
-    n_rows = parsed.agg(F.count("*").cast("bigint").alias("n_rows"))
+    # Reading the same columns as the counts lets both share one scan and shuffle of the log.
+    valid = F.coalesce(rl.is_valid(num_keys), F.lit(False))
+    n_rows = parsed.agg((F.count_if(valid) + F.count_if(~valid)).cast("bigint").alias("n_rows"))
     if mode == "exact":
         scores, col = pairs.pair_scores(counts), "score"
     elif mode == "bounded":

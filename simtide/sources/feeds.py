@@ -21,12 +21,6 @@ from simtide.sources.request_logs import distinct_by
 FEED_FIELDS = ("exchange", "ticker", "trade_date", "price", "volume", "comment")
 KEYWORD = "NASDAQ"
 
-# A comma with an even (resp. odd) number of quotes after it. A comma lies
-# outside quotes when the quotes before it are even, which is the first pattern
-# when the line's total is even and the second when it is odd.
-_COMMA_EVEN_AFTER = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_COMMA_ODD_AFTER = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
-
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
@@ -37,23 +31,15 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return distinct_by(feed, ["file_name", "line_no"])
 
 
-def raw_fields(line: Column | str = "line") -> Column:
-    """The line's fields, split at commas outside double quotes, quotes kept."""
-    line = F.col(line) if isinstance(line, str) else line
-    quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
-    return F.when(
-        F.pmod(quotes, F.lit(2)) == 0, F.split(line, _COMMA_EVEN_AFTER, -1)
-    ).otherwise(F.split(line, _COMMA_ODD_AFTER, -1))
-
-
-def unquote(field: Column) -> Column:
-    return F.regexp_replace(field, '"', "")
+def field_values(line: Column | str = "line") -> Column:
+    """The line's fields, split at commas outside double quotes, with the quotes removed.
 
-
-def field_values(fields: Column | str = "fields") -> Column:
-    """Fields with their quotes removed."""
-    fields = F.col(fields) if isinstance(fields, str) else fields
-    return F.transform(fields, unquote)
+    The pieces between quotes lie outside and inside them in turn, and none holds a quote:
+    so quotes can mark the separating commas, and the line is passed over once.
+    """
+    pieces = F.split(line, '"', -1)
+    marked = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", '"')).otherwise(piece))
+    return F.split(F.array_join(marked, ""), '"', -1)
 
 
 def text_or_null(field: Column) -> Column:
@@ -78,8 +64,7 @@ def volume_value(field: Column) -> Column:
 
 def with_values(lines: DataFrame) -> DataFrame:
     """Add ``n_fields`` and the unquoted field values ``f0..f5`` (NULL when missing)."""
-    fields = raw_fields("line")
-    parsed = lines.withColumn("_v", field_values(fields)).withColumn("n_fields", F.size("_v"))
+    parsed = lines.withColumn("_v", field_values("line")).withColumn("n_fields", F.size("_v"))
     return parsed.withColumns({f"f{i}": F.get(F.col("_v"), i) for i in range(len(FEED_FIELDS))}).drop("_v")
 
 
@@ -88,19 +73,23 @@ def data_lines(feed: DataFrame) -> DataFrame:
     return distinct_lines(feed.filter((F.col("line_no") != 1) & (F.col("line") != "")))
 
 
-def typed_rows(feed: DataFrame) -> DataFrame:
-    """Data lines as typed rows; unfit values are NULL, extra fields ignored."""
-    rows = with_values(data_lines(feed))
-    return rows.select(
-        "file_name",
-        "line_no",
+def typed_columns() -> list[Column]:
+    """A line's place and its typed values; unfit values are NULL, extra fields ignored."""
+    return [
+        F.col("file_name"),
+        F.col("line_no"),
         text_or_null(F.col("f0")).alias("exchange"),
         text_or_null(F.col("f1")).alias("ticker"),
         date_value(F.col("f2")).alias("trade_date"),
         price_value(F.col("f3")).alias("price"),
         volume_value(F.col("f4")).alias("volume"),
         text_or_null(F.col("f5")).alias("comment"),
-    )
+    ]
+
+
+def typed_rows(feed: DataFrame) -> DataFrame:
+    """Data lines as typed rows."""
+    return with_values(data_lines(feed)).select(*typed_columns())
 
 
 def rejection_reason() -> Column:
@@ -113,14 +102,10 @@ def rejection_reason() -> Column:
     )
 
 
-def quarantined(feed: DataFrame) -> DataFrame:
-    """Data lines that fail validation, with the first reason."""
-    return (
-        with_values(data_lines(feed))
-        .withColumn("reason", rejection_reason())
-        .filter(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "line", "reason")
-    )
+def checked_rows(feed: DataFrame) -> DataFrame:
+    """Data lines with their typed values, the ``line`` and the first ``reason`` to reject it (NULL if it passes)."""
+    rows = with_values(data_lines(feed)).withColumn("reason", rejection_reason())
+    return rows.select(*typed_columns(), "line", "reason")
 
 
 def keyword_lines(feed: DataFrame, keyword: str = KEYWORD) -> DataFrame:

@@ -13,14 +13,13 @@ straddles two micro-batches is therefore still counted exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simtide.functions.text import explode_words
 from simtide.sources import chat as C
 from simtide.streaming.runner import (
     epoch_sink,
-    log_preview,
     read_epochs,
     read_stream,
     run_available,
@@ -45,12 +44,20 @@ def run_batch_word_count(spark: SparkSession, source: str, out: str, preview_row
     """Count words independently within each 2-second arrival batch.
 
     Returns ``batch_start, word, n``; counts are never carried between batches.
-    Each micro-batch logs ``preview_rows`` of its counts as a preview.
+    The table ``out/preview`` keeps the first ``preview_rows`` words of each arrival batch
+    in a micro-batch, in word order.
     """
-    sink = epoch_sink(
-        f"{out}/counts", batch_word_counts, log_preview(preview_rows, ("batch_start", "word"))
-    )
-    run_available(messages_stream(spark, source).writeStream.foreachBatch(sink), f"{out}/checkpoint")
+
+    def preview(counts: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("batch_start").orderBy("word"))
+        return counts.withColumn("place", place).filter(F.col("place") <= preview_rows)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        epoch_sink(f"{out}/counts", batch_word_counts)(batch, batch_id)
+        written = batch.sparkSession.read.parquet(f"{out}/counts/epoch={batch_id}")
+        epoch_sink(f"{out}/preview", preview)(written, batch_id)
+
+    run_available(messages_stream(spark, source).writeStream.foreachBatch(write), f"{out}/checkpoint")
     parts = read_epochs(spark, f"{out}/counts", "batch_start timestamp, word string, n bigint")
     return parts.groupBy("batch_start", "word").agg(F.sum("n").cast("bigint").alias("n"))
 

@@ -11,15 +11,11 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-log = logging.getLogger(__name__)
-
-
 def stream_source(path: str) -> str:
     """A path a file stream accepts: a glob matching exactly ``path`` (file or folder)."""
     path = path.rstrip("/")
@@ -47,15 +43,11 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 def epoch_sink(
     path: str,
     transform: Callable[[DataFrame], DataFrame],
-    preview: Callable[[DataFrame, int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``transform(batch)`` to ``path/epoch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/epoch={batch_id}"
-        transform(batch).write.mode("overwrite").parquet(target)
-        if preview is not None:
-            preview(batch.sparkSession.read.parquet(target), batch_id)
+        transform(batch).write.mode("overwrite").parquet(f"{path}/epoch={batch_id}")
 
     return write
 
@@ -68,13 +60,3 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return spark.createDataFrame([], schema)
         raise
-
-
-def log_preview(rows: int = 10, order: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
-    """Log ``rows`` records of each batch's output."""
-
-    def show(df: DataFrame, batch_id: int) -> None:
-        head = (df.orderBy(*order) if order else df).limit(rows).collect()
-        log.info("batch %d preview: %s", batch_id, [r.asDict() for r in head])
-
-    return show

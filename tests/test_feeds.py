@@ -31,10 +31,14 @@ def test_split_matches_toggle_rule(spark):
     rng = random.Random(2)
     lines = ["".join(rng.choice('ab,," ') for _ in range(rng.randrange(0, 14))) for _ in range(400)]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
-    got = [r.v for r in df.select(fd.field_values(fd.raw_fields("line")).alias("v")).collect()]
+    got = [r.v for r in df.select(fd.field_values("line").alias("v")).collect()]
     assert got == [split_fields(s) for s in lines]
 
 
+def test_split_takes_thousands_of_quoted_fields(spark):
+    line = ",".join(['"a,b"'] * 10_000)
+    fields = spark.createDataFrame([(line,)], "line string").select(fd.field_values("line").alias("v")).first().v
+    assert fields == ["a,b"] * 10_000
 
 
 def test_typed_rows_and_quarantine(spark, scratch):
