@@ -203,43 +203,38 @@ def close_revision_merge(spark: SparkSession, root: str) -> DataFrame:
     return apply_close_loads(spark, job_dir(spark, "close_revision_merge"), _loads(spark, root))
 
 
-def wide_closes(loads: DataFrame, symbols: DataFrame) -> DataFrame:
-    """A row per trading date and a column per ticker holding the latest close.
+def wide_closes(loads: DataFrame, names: dict[int, str]) -> DataFrame:
+    """A row per trading date and a column per symbol id in ``names`` holding the latest close."""
+    ids = sorted(names)
+    wide = C.latest_closes(loads).groupBy("trade_date").pivot("symbol_id", ids).agg(F.first(C.clean_close()))
+    return wide.toDF("trade_date", *(names[i] for i in ids))
 
-    Symbols without a ticker get a ``symbol_<id>`` column. The column list is one
-    name per symbol, which the pivot needs up front.
+
+def column_names(loads: DataFrame, symbols: DataFrame) -> dict[int, str]:
+    """The ticker of every symbol in ``loads``, or ``symbol_<id>`` where it is missing or not unique.
+
+    Column names that differ only in case are the same to Spark. There is one name per
+    column of the wide file, whose header holds them all.
     """
-    latest = C.latest_closes(loads)
-    names = (
-        latest.select("symbol_id").distinct()
-        .join(symbols.select("symbol_id", "ticker"), "symbol_id", "left")
-        .select(
-            "symbol_id",
-            F.coalesce("ticker", F.concat(F.lit("symbol_"), F.col("symbol_id").cast("string"))).alias("column"),
-        )
-    )
-    columns = [r["column"] for r in names.orderBy("symbol_id").select("column").collect()]
-    return (
-        latest.join(names, "symbol_id")
-        .groupBy("trade_date")
-        .pivot("column", columns)
-        .agg(F.first(C.clean_close()))
-        .orderBy("trade_date")
-    )
+    tickers = symbols.select("symbol_id", "ticker", F.lower("ticker").alias("folded"))
+    named = loads.select("symbol_id").distinct().join(tickers, "symbol_id", "left")
+    unique = named.groupBy("folded").agg(F.min("symbol_id").alias("symbol_id"), F.min("ticker").alias("ticker"), F.count("*").alias("n"))
+    unique = unique.filter("n = 1 AND folded <> 'trade_date' AND folded NOT LIKE 'symbol_%'").select("symbol_id", "ticker")
+    rows = named.select("symbol_id").join(unique, "symbol_id", "left").collect()
+    return {r.symbol_id: r.ticker or f"symbol_{r.symbol_id}" for r in rows}
 
 
 def close_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Export closes as one wide CSV file (a row per date, a column per ticker).
 
-    This wide layout (one column per series) is what ``columns_to_vectors`` reads
-    back; rows are bounded by the calendar, so the single file is written by one task.
+    Rows are bounded by the calendar, so the single file is written by one task.
     """
-    wide = wide_closes(_loads(spark, root), read_table(spark, root, "symbols"))
+    loads = _loads(spark, root)
     out = job_dir(spark, "close_wide_export")
-    wide.write.parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows").orderBy("trade_date")
-    rows.coalesce(1).write.option("header", True).csv(f"{out}/csv")
-    return rows
+    wide_closes(loads, column_names(loads, read_table(spark, root, "symbols"))).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    rows.repartition(1).sortWithinPartitions("trade_date").write.option("header", True).csv(f"{out}/csv")
+    return rows.orderBy("trade_date")
 
 
 def series_kmeans_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = SEED) -> DataFrame:

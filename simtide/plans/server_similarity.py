@@ -10,6 +10,8 @@ defaults (server domain of 100, score threshold 3000) and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from simtide.session import ensure_checkpoint_dir, job_dir, read_table, table_pa
 from simtide.sources import request_logs as rl
 from simtide.streaming import request_streams
 
+log = logging.getLogger(__name__)
+
 NUM_KEYS = rl.DEFAULT_NUM_KEYS
 THRESHOLD = pairs.DEFAULT_THRESHOLD
 
@@ -187,6 +191,25 @@ def server_request_rate(
     return per_minute_rate(valid)
 
 
+def stream_request_rate(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
+    """The rates of :func:`server_request_rate` from a stream, checked against the batch result.
+
+    Rows that only one of the two has are written to ``differences`` beside the job's
+    ``rates``, and their number is logged as a warning.
+    """
+    out = job_dir(spark, "stream_request_rate")
+    source = table_path(root, "request_lines")
+    request_streams.run_request_rate(spark, source, f"{out}/stream", num_keys).write.parquet(f"{out}/rates")
+    rates = spark.read.parquet(f"{out}/rates")
+    batch = server_request_rate(spark, root, num_keys).select(rates.columns)
+    both = rates.withColumn("side", F.lit(1)).unionByName(batch.withColumn("side", F.lit(-1)))
+    both.groupBy(rates.columns).agg(F.sum("side").alias("side")).filter("side <> 0").write.parquet(f"{out}/differences")
+    differing = spark.read.parquet(f"{out}/differences").count()
+    if differing:
+        log.warning("%d rates differ between stream and batch: %s/differences", differing, out)
+    return rates
+
+
 def per_minute_rate(valid: DataFrame) -> DataFrame:
     """``minute_start, sid, n, n_clients`` from distinct valid lines with ``logged_at``.
 

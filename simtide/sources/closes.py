@@ -113,3 +113,29 @@ def columns_to_vectors(wide: DataFrame, value_cols: list[str], order_col: str) -
     return gathered.select(
         F.col("id").cast("bigint").alias("id"), "name", F.transform("e", lambda x: x["v"]).alias("vec")
     )
+
+
+def wide_file_vectors(lines: DataFrame, key: str) -> DataFrame:
+    """``pos, name, vec, complete, norm`` for every value column of a wide comma-separated file.
+
+    ``lines`` has the file's lines as ``value``; its first column is named ``key`` and orders
+    the rows. Cells are read in long form, so the number of columns has no limit. A vector
+    is complete if all its values are finite numbers; ``norm`` is NULL otherwise.
+    """
+    fields = lines.select(F.split("value", ",", -1).alias("fields"))
+    cells = fields.select(
+        F.col("fields")[0].alias("row"), F.posexplode(F.slice("fields", 2, F.size("fields") - 1)).alias("pos", "cell")
+    )
+    header = F.col("row") == key
+    v = F.when(~header, F.col("cell").try_cast("double"))
+    finite = F.when(F.abs("v") < float("inf"), F.col("v"))
+    gathered = cells.withColumn("v", v).groupBy("pos").agg(
+        F.max(F.when(header, F.col("cell"))).alias("name"),
+        F.array_sort(F.collect_list(F.when(~header, F.struct("row", "v")))).alias("rows"),
+        (F.count(finite) == F.count_if(~header)).alias("complete"),
+        F.sqrt(F.sum(finite * finite)).alias("norm"),
+    )
+    return gathered.select(
+        F.col("pos").cast("bigint").alias("pos"), "name", F.transform("rows", lambda r: r["v"]).alias("vec"),
+        "complete", F.when(F.col("complete"), F.col("norm")).alias("norm"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-TABLES = ("request_lines", "servers", "symbols", "daily_closes", "feed_lines", "chat_lines")
+TABLES = ("request_lines", "servers", "symbols", "daily_closes", "thin_closes", "feed_lines", "chat_lines")
 
 
 def duck_rows(root: str, sql: str):

@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from helpers import assert_same
-from simtide.plans import chat, feeds, series, series_sql
+from simtide.plans import chat, feeds, price_preparation, series, series_sql
 from simtide.plans import server_similarity as srv
 from simtide.plans import server_similarity_sql as srv_sql
 
@@ -49,6 +49,9 @@ CASES = {
     "series_nearest_neighbors": (series.series_nearest_neighbors, series_sql.SERIES_NEAREST_NEIGHBORS_SQL),
     "close_series_quality": (series.close_series_quality, series_sql.CLOSE_SERIES_QUALITY_SQL),
     "close_revision_merge": (series.close_revision_merge, series_sql.CLOSE_REVISION_MERGE_SQL),
+    "feed_daily_prices": (price_preparation.feed_daily_prices, price_preparation.FEED_DAILY_PRICES_SQL),
+    "close_series_gaps": (price_preparation.close_series_gaps, price_preparation.CLOSE_SERIES_GAPS_SQL),
+    "stream_request_rate": (srv.stream_request_rate, srv_sql.SERVER_REQUEST_RATE_SQL),
     "feed_keyword_lines": (feeds.feed_keyword_lines, feeds.KEYWORD_LINES_SQL),
     "feed_keyword_line_count": (feeds.feed_keyword_line_count, feeds.KEYWORD_LINE_COUNT_SQL),
     "feed_file_profile": (feeds.feed_file_profile, feeds.FEED_FILE_PROFILE_SQL),
