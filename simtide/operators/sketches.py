@@ -2,7 +2,7 @@
 
 * :func:`distinct_clients` -- HyperLogLog++ (``approx_count_distinct``) per server.
 * :func:`heavy_clients` -- addresses holding at least a fraction of a server's
-  requests, from mergeable Misra-Gries summaries.
+  requests, from exact counts.
 * :func:`sampled_pair_scores` -- pair dot products estimated from coordinated
   threshold samples, one bounded summary per server.
 * :func:`misra_gries_merge` -- the mergeable frequent-items summary used by the
@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtide.operators.pairs import key_pairs
@@ -29,57 +29,15 @@ def distinct_clients(valid: DataFrame, log2_registers: int = 14) -> DataFrame:
     )
 
 
-def _partition_summaries(k: int):
-    """Misra-Gries summaries of one partition's requests: at most ``k`` addresses per server.
-
-    Addresses are counted exactly within the partition, then every server keeps
-    its ``k`` largest counts minus its ``(k+1)``-th largest, which undercounts any
-    address by at most the partition's requests of that server over ``k + 1``.
-    """
-
-    def summarise(frames):
-        for frame in frames:
-            if frame.empty:
-                continue
-            counts = frame.groupby(["sid", "ip"]).size().rename("c").reset_index()
-            counts = counts.sort_values(["sid", "c"], ascending=[True, False])
-            counts["r"] = counts.groupby("sid").cumcount()
-            cut = counts[counts["r"] == k].set_index("sid")["c"]
-            counts["c"] = counts["c"] - counts["sid"].map(cut).fillna(0).astype("int64")
-            kept = counts[(counts["r"] < k) & (counts["c"] > 0)]
-            yield kept[["sid", "ip", "c"]].astype({"sid": "int32", "ip": "int32", "c": "int64"})
-
-    return summarise
-
-
-def heavy_clients(valid: DataFrame, fraction: float = 0.01, k: int = 1000) -> DataFrame:
+def heavy_clients(counts: DataFrame, fraction: float = 0.01) -> DataFrame:
     """``sid, ip, n_est`` for addresses holding at least ``fraction`` of a server's requests.
 
-    Each task reduces its requests to a Misra-Gries summary of ``k`` addresses per
-    server; the summaries are summed per (server, address) and reduced once more
-    by subtracting each server's ``(k+1)``-th largest count. Every estimate
-    undercounts by at most ``N / (k + 1)`` for a server with ``N`` requests, so
-    keeping estimates of at least ``fraction * N - N / (k + 1)`` returns every
-    address at ``fraction`` and none below ``fraction - 1 / (k + 1)``. The shuffle
-    carries at most ``k`` entries per server and task, and the final window per
-    server sees at most ``k`` entries per task.
+    ``counts`` has the requests ``n`` per server and address. They are summed in every task
+    before the shuffle, so exact counts need no window and no group held whole.
     """
-    totals = valid.groupBy("sid").agg(F.count("*").alias("total"))
-    partial = valid.select("sid", "ip").mapInPandas(_partition_summaries(k), "sid int, ip int, c long")
-    merged = partial.groupBy("sid", "ip").agg(F.sum("c").alias("c"))
-    ranked = merged.withColumn(
-        "r", F.row_number().over(Window.partitionBy("sid").orderBy(F.col("c").desc(), F.col("ip")))
-    )
-    cut = F.max(F.when(F.col("r") == k + 1, F.col("c"))).over(Window.partitionBy("sid"))
-    summary = ranked.withColumn("est", F.col("c") - F.coalesce(cut, F.lit(0))).filter(
-        (F.col("r") <= k) & (F.col("est") > 0)
-    )
-    floor = F.lit(fraction) * F.col("total") - F.col("total") / float(k + 1)
-    return (
-        summary.join(F.broadcast(totals), "sid")  # one total per server
-        .filter(F.col("est") >= floor)
-        .select("sid", "ip", F.col("est").cast("bigint").alias("n_est"))
-    )
+    totals = counts.groupBy("sid").agg(F.sum("n").alias("total"))
+    least = F.lit(fraction) * F.col("total") - 1e-6  # a count at the very limit passes despite rounding
+    return counts.join(totals, "sid").filter(F.col("n") >= least).select("sid", "ip", F.col("n").cast("bigint").alias("n_est"))
 
 
 def _address_uniform(ip, seed: int):

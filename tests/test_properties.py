@@ -2,12 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from simtide.functions import vectors as V
-from simtide.operators import frequency, pairs
+from simtide.operators import frequency, pairs, sketches
 
 VEC = st.lists(st.floats(min_value=-100, max_value=100, allow_nan=False), min_size=3, max_size=3)
 
@@ -68,22 +69,11 @@ def test_bounded_equals_exact_when_one_key_set_contains_the_other(spark):
     assert r.exact == r.bounded == 9
 
 
-def test_heavy_clients_meet_their_bounds_on_a_skewed_log(spark):
-    from simtide.operators import sketches
-
-    rng = random.Random(23)
-    # Server 7 holds a third of the requests, one address of it a large share.
-    rows = [(7, 1) for _ in range(700)] + [(7, rng.randrange(3000)) for _ in range(1300)]
-    rows += [(s, rng.randrange(200)) for s in range(5) for _ in range(800)]
-    df = spark.createDataFrame(rows, "sid int, ip int").repartition(6)
-    # 20 counters per server bound the undercount by N / 21, below the 10% asked for.
-    got = {(r.sid, r.ip): r.n_est for r in sketches.heavy_clients(df, 0.1, k=20).collect()}
-    exact, total = {}, {}
-    for s, ip in rows:
-        exact[(s, ip)] = exact.get((s, ip), 0) + 1
-        total[s] = total.get(s, 0) + 1
-    slack = {s: n / 21 for s, n in total.items()}
-    assert (7, 1) in got
-    assert all(key in got for key, n in exact.items() if n >= 0.1 * total[key[0]])
-    assert all(exact[key] >= 0.1 * total[key[0]] - slack[key[0]] for key in got)
-    assert all(exact[key] - slack[key[0]] <= est <= exact[key] for key, est in got.items())
+def test_heavy_clients_are_those_at_the_limit_or_above(spark):
+    rng = random.Random(11)
+    rows = [(s, 7 if rng.random() < 0.3 else rng.randrange(100)) for s in (1, 2) for _ in range(900)]
+    rows += [(3, ip) for ip in range(93) for _ in range(7)] + [(3, 500)] * 49  # 7 of 700 is exactly 1%
+    df = spark.createDataFrame(rows, "sid int, ip int").repartition(5)
+    got = {(r.sid, r.ip): r.n_est for r in sketches.heavy_clients(frequency.request_counts(df), 0.01).collect()}
+    totals = Counter(s for s, _ in rows)
+    assert got == {key: n for key, n in Counter(rows).items() if 100 * n >= totals[key[0]]}
