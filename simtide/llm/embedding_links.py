@@ -1,10 +1,12 @@
 """Near-duplicate embeddings of the same label, found by neighbour descent.
 
 Every vector keeps a short list of near vectors. The lists start from buckets of random
-hyperplanes and get better by comparing neighbours with neighbours of neighbours. Vectors
-that end up linked then have their lists enlarged to all vectors that links reach, in
-blocks, so a list full of near copies loses none. An audit compares some vectors with all
-others and asks for more rounds while too many links are missing.
+hyperplanes and get better by comparing neighbours with neighbours of neighbours. A list
+full of linked vectors says nothing about what lies behind them, so every vector also
+keeps its nearest vectors outside its component, the set that links reach so far; each
+round draws new buckets and joins further components. In the end all vectors of a component
+are compared in blocks. An audit compares some vectors with all others and asks for more
+rounds while too many links are missing.
 
 Equal vectors are one node with a weight. No step needs a whole label or bucket in one task.
 """
@@ -48,18 +50,35 @@ def _matrix(units: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
 
 
-def _nearest(ids: np.ndarray, cosines: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` most similar others of every row of a square matrix, as pairs in one direction."""
+def _nearest(ids: np.ndarray, components: np.ndarray, cosines: np.ndarray, k: int) -> list[np.ndarray]:
+    """For every row of a square matrix the ``k`` most similar others, and the ``k`` most similar of other components.
+
+    Returns the columns of ``PAIRS``, in one direction and with repeats.
+    """
     np.fill_diagonal(cosines, -2)
     k = min(k, len(ids) - 1)
     if k < 1:
-        return pd.DataFrame({"src": [], "dst": [], "cosine": []})
+        return [ids[:0], ids[:0], np.empty(0)]
     near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-    return pd.DataFrame({"src": np.repeat(ids, k), "dst": ids[near].ravel(), "cosine": np.take_along_axis(cosines, near, 1).ravel()})
+    pairs = [np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(cosines, near, 1).ravel()]
+    own = components[:, None] == components
+    joined = np.flatnonzero(own.sum(axis=1) > 1)
+    if len(joined):
+        outside = np.where(own[joined], -2, cosines[joined])
+        near = np.argpartition(-outside, k - 1, axis=1)[:, :k]
+        cosine = np.take_along_axis(outside, near, 1)
+        row, place = np.nonzero(cosine > -2)
+        more = [ids[joined[row]], ids[near[row, place]], cosine[row, place]]
+        pairs = [np.concatenate(both) for both in zip(pairs, more, strict=True)]
+    return pairs
+
+
+def _frame(pairs: list[np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(["src", "dst", "cosine"], pairs, strict=True))).drop_duplicates(["src", "dst"])
 
 
 def bucket_neighbours(nodes: DataFrame, table: int, k: int) -> DataFrame:
-    """First lists: the nearest vectors within a bucket of random hyperplanes, ``src, dst, cosine``."""
+    """The nearest vectors within a bucket of random hyperplanes, drawn anew for every ``table``: ``src, dst, cosine``."""
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -71,7 +90,7 @@ def bucket_neighbours(nodes: DataFrame, table: int, k: int) -> DataFrame:
                 signs[own] = (_matrix(rows["unit"][own]) @ planes > 0) @ (1 << np.arange(20))
             yield rows.assign(signs=signs, size=sizes.to_numpy(np.int64))
 
-    coded = nodes.mapInPandas(code, "id long, label long, unit binary, signs long, size long")
+    coded = nodes.mapInPandas(code, "id long, label long, unit binary, component long, signs long, size long")
     labels = coded.groupBy("label", "size").agg(F.ceil(F.log2(F.count("*") / (BLOCK / 2))).cast("int").alias("bits"))
     bucket = F.expr("signs & (shiftleft(1L, greatest(0, least(bits, 20))) - 1)")
     placed = coded.join(labels, ["label", "size"]).withColumn("bucket", bucket)
@@ -80,36 +99,50 @@ def bucket_neighbours(nodes: DataFrame, table: int, k: int) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         x = _matrix(rows["unit"])
-        return _nearest(rows["id"].to_numpy(), x @ x.T, k)
+        return _frame(_nearest(rows["id"].to_numpy(), rows["component"].to_numpy(), x @ x.T, k))
 
-    return keyed.select("label", "size", "bucket", "part", "id", "unit").groupBy("label", "size", "bucket", "part").applyInPandas(compare, PAIRS)
+    return keyed.select("label", "size", "bucket", "part", "id", "unit", "component").groupBy("label", "size", "bucket", "part").applyInPandas(compare, PAIRS)
 
 
-def descend(nodes: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+def descend(nodes: DataFrame, lists: DataFrame, k: int, step: int) -> DataFrame:
     """Compare the vectors that a common neighbour brings together; new pairs ``src, dst, cosine``."""
     ends = lists.select(F.col("src").alias("via"), F.col("dst").alias("id")).unionByName(lists.select(F.col("dst").alias("via"), F.col("src").alias("id"))).distinct()
-    # The neighbours of a vector that very many lists name are compared in several random groups.
+    # The neighbours of a vector that very many lists name are compared in several random groups, others at every step.
     groups = ends.groupBy("via").agg(F.ceil(F.count("*") / (8 * k)).alias("groups"))
-    ends = ends.join(groups, "via").withColumn("group", F.pmod(F.xxhash64("id", "via"), "groups"))
+    ends = ends.join(groups, "via").withColumn("group", F.pmod(F.xxhash64("id", "via", F.lit(step)), "groups"))
     parts = max(1, -(-nodes.count() * 2 * k // 20_000))
-    met = ends.join(nodes.select("id", "unit"), "id").select("via", "group", "id", "unit", F.pmod(F.xxhash64("via", "group"), F.lit(parts)).alias("part"))
+    met = ends.join(nodes.select("id", "unit", "component"), "id").select("via", "group", "id", "unit", "component", F.pmod(F.xxhash64("via", "group"), F.lit(parts)).alias("part"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["via", "group"])
-        ids, x = rows["id"].to_numpy(), _matrix(rows["unit"])
+        ids, components, x = rows["id"].to_numpy(), rows["component"].to_numpy(), _matrix(rows["unit"])
         key = rows[["via", "group"]].to_numpy()
         bounds = np.flatnonzero(np.append(np.append(True, (key[1:] != key[:-1]).any(axis=1)), True))
-        out = [_nearest(ids[a:b], x[a:b] @ x[a:b].T, k // 2) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > 1]
-        return pd.concat(out).drop_duplicates(["src", "dst"]) if out else pd.DataFrame({"src": [], "dst": [], "cosine": []})
+        out = [_nearest(ids[a:b], components[a:b], x[a:b] @ x[a:b].T, k // 2) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return _frame([np.concatenate(column) for column in zip(*out, strict=True)])
 
     return met.groupBy("part").applyInPandas(compare, PAIRS)
 
 
-def best(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best different neighbours of every ``src``."""
-    ranked = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("cosine")).alias("minus"), "dst"))), 1, k)
-    kept = pairs.groupBy("src", "dst").agg(F.max("cosine").alias("cosine")).groupBy("src").agg(ranked.alias("near"))
-    return kept.select("src", F.explode("near").alias("x")).select("src", "x.dst", (-F.col("x.minus")).alias("cosine"))
+def best(pairs: DataFrame, components: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best different neighbours of every ``src``, and the ``k`` best outside its component."""
+    own, other = (components.select(F.col("id").alias(end), F.col("component").alias(name)) for end, name in (("src", "own"), ("dst", "other")))
+    known = pairs.groupBy("src", "dst").agg(F.max("cosine").alias("cosine")).join(own, "src", "left").join(other, "dst", "left")
+    entry = F.struct((-F.col("cosine")).alias("minus"), "dst")
+    outside = F.when(F.coalesce(F.col("own") != F.col("other"), F.lit(True)), entry)
+    near = F.array_union(*(F.slice(F.array_sort(F.collect_set(x)), 1, k) for x in (entry, outside)))
+    return known.groupBy("src").agg(near.alias("near")).select("src", F.explode("near").alias("x")).select("src", "x.dst", (-F.col("x.minus")).alias("cosine"))
+
+
+def linked_components(pairs: DataFrame, threshold: float) -> DataFrame:
+    """``id, component`` of all vectors that have a link among ``pairs``."""
+    links = pairs.filter(F.col("cosine") >= threshold).select("src", "dst").distinct()
+    ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
+    return connected_components(ends, links, "id").select("id", "component")
+
+
+def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    return nodes.join(components, "id", "left").select("id", "label", "unit", F.coalesce("component", "id").alias("component"))
 
 
 def enlarged_lists(members: DataFrame, threshold: float) -> DataFrame:
@@ -141,28 +174,39 @@ def enlarged_lists(members: DataFrame, threshold: float) -> DataFrame:
     return pairs.groupBy("part").applyInPandas(compare, "id long, others long").groupBy("id").agg(F.sum("others").alias("others"))
 
 
-def audited_recall(nodes: DataFrame, components: DataFrame, threshold: float, queries: int = 256) -> float:
-    """The share of links of some ``queries`` vectors that lie within a component, against all vectors."""
-    spark = nodes.sparkSession
-    placed = nodes.join(components, "id", "left").select("id", "label", "unit", F.coalesce("component", "id").alias("component"))
-    sample = placed.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).toPandas()
-    shared = spark.sparkContext.broadcast(sample)
+def audited_recall(placed: DataFrame, threshold: float, enough: int = 200) -> float:
+    """The share of a vector's links that lie within its component, on average over components.
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        asked = shared.value
-        for rows in batches:
-            links = found = 0
-            for size in set(asked["unit"].map(len)):
-                a, b = asked[asked["unit"].map(len) == size], rows[rows["unit"].map(len) == size]
-                if len(b):
-                    linked = (_matrix(a["unit"]) @ _matrix(b["unit"]).T >= threshold) & (a["label"].to_numpy()[:, None] == b["label"].to_numpy())
-                    linked &= a["id"].to_numpy()[:, None] != b["id"].to_numpy()
-                    links += linked.sum()
-                    found += (linked & (a["component"].to_numpy()[:, None] == b["component"].to_numpy())).sum()
-            yield pd.DataFrame({"links": [links], "found": [found]})
-
-    total = placed.mapInPandas(compare, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return total[1] / total[0] if total[0] else 1.0
+    ``placed`` is ``id, label, unit, component``. Vectors in random order are compared with
+    all others until ``enough`` of them have links, or all have been asked: the rarer links
+    are, the more it takes to see that none is missing. Each component counts once, so
+    a large one does not hide what small ones lose.
+    """
+    spark = placed.sparkSession
+    total, asked, size, seen = placed.count(), 0, 512, []
+    order = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1 << 40)) / (1 << 40) * total
+    while asked < total and len(seen) < enough:
+        sample = placed.filter((order >= asked) & (order < asked + size)).toPandas()
+        shared = spark.sparkContext.broadcast({key: rows for key, rows in sample.groupby(["label", sample["unit"].map(len)])})
+
+        def compare(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for key, others in batch.groupby(["label", batch["unit"].map(len)]):
+                    if key not in shared.value:
+                        continue
+                    rows = shared.value[key]
+                    x, ids, components = _matrix(rows["unit"]), rows["id"].to_numpy()[:, None], rows["component"].to_numpy()[:, None]
+                    for first in range(0, len(others), BLOCK):
+                        block = others.iloc[first : first + BLOCK]
+                        linked = (x @ _matrix(block["unit"]).T >= threshold) & (ids != block["id"].to_numpy())
+                        found = linked & (components == block["component"].to_numpy())
+                        counts = pd.DataFrame({"id": rows["id"], "component": rows["component"], "links": linked.sum(axis=1), "found": found.sum(axis=1)})
+                        yield counts[counts["links"] > 0]
+
+        counts = placed.mapInPandas(compare, "id long, component long, links long, found long").groupBy("id", "component")
+        seen += counts.agg((F.sum("found") / F.sum("links")).alias("share")).select("component", "share").collect()
+        asked, size = asked + size, min(2 * size, 8192)
+    return float(pd.DataFrame(seen, columns=["component", "share"]).groupby("component")["share"].mean().mean()) if seen else 1.0
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.93, k: int = NEIGHBOURS, rounds: int = 2, recall: float = 0.97, max_rounds: int = 8) -> DataFrame:
@@ -172,7 +216,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, k: int = NEIGHBO
     directly, the smallest id that links reach, and whether this is that row. Vectors that
     are null, zero or hold null or non-finite components, and rows without a label or id,
     link with nothing. After ``rounds`` rounds of descent, more follow until the audit
-    finds a share of ``recall``, at most ``max_rounds``. Other columns are ignored.
+    finds a share of ``recall``; if ``max_rounds`` do not reach it, this raises. Other
+    columns are ignored.
     """
     spark = vectors.sparkSession
     path = job_dir(spark, "vectors")
@@ -183,19 +228,25 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, k: int = NEIGHBO
     classes = spark.read.parquet(f"{path}/nodes")
     nodes = classes.select("id", "label", "unit")
 
-    first = bucket_neighbours(nodes, 0, k)
+    placed = nodes.withColumn("component", F.col("id"))
+    first = bucket_neighbours(placed, 0, k)
     for table in range(1, TABLES):
-        first = first.unionByName(bucket_neighbours(nodes, table, k))
+        first = first.unionByName(bucket_neighbours(placed, table, k))
     first.write.parquet(f"{path}/pairs/step=0")
     for step in range(1, max_rounds + 1):
         seen = spark.read.parquet(f"{path}/pairs").select("src", "dst", "cosine")
-        descend(nodes, best(seen, k), k).write.parquet(f"{path}/pairs/step={step}")
+        components = linked_components(seen, threshold)
+        placed = with_components(nodes, components)
+        met = descend(placed, best(seen, components, k), k, step).unionByName(bucket_neighbours(placed, TABLES - 1 + step, k))
+        met.write.parquet(f"{path}/pairs/step={step}")
         if step < rounds:
             continue
-        links = spark.read.parquet(f"{path}/pairs").filter(F.col("cosine") >= threshold).select("src", "dst").distinct()
-        components = connected_components(links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct(), links, "id").select("id", "component")
-        if audited_recall(nodes, components, threshold) >= recall:
+        components = linked_components(spark.read.parquet(f"{path}/pairs"), threshold)
+        reached = audited_recall(with_components(nodes, components), threshold)
+        if reached >= recall:
             break
+    else:
+        raise RuntimeError(f"{max_rounds} rounds found a share of {reached:.3f} of the links, not {recall}; allow more rounds or longer lists")
     members = classes.join(components, "id").select("id", "component", "weight", "unit")
     lists = components.join(enlarged_lists(members, threshold), "id", "left")
     found = classes.join(lists, "id", "left").select(

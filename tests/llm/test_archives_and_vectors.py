@@ -43,3 +43,28 @@ def test_links_equal_brute_force(spark):
     assert [found[i]["n_links"] for i in range(300)] == (linked.sum(1) - 1).tolist()
     assert all(found[i]["component_id"] == np.flatnonzero(linked[i])[0] for i in range(300) if i not in range(100, 160))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(300, 307))
+
+
+def test_groups_of_near_copies_are_linked_with_each_other(spark):
+    """Two groups in each label, larger than a neighbour list, whose vectors are nearest to their own group."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for label in range(5):
+        a, b = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        for centre in (a, 0.945 * a + np.sqrt(1 - 0.945**2) * b):
+            rows += [(len(rows) + i, (centre + 0.002 * rng.normal(size=32)).tolist(), label) for i in range(25)]
+    found = embedding_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (49, i // 50 * 50) for i in range(250)}
+
+
+def test_audit_sees_rare_losses(spark):
+    """One lost pair among 3,000 vectors, and small groups split beside a large whole one."""
+    x = np.random.default_rng(7).normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[2999] = x[2998]
+    schema = "id long, label long, unit binary, component long"
+    assert embedding_links.audited_recall(spark.createDataFrame([(i, 0, v.tobytes(), i) for i, v in enumerate(x)], schema), 0.93) == 0
+    x[:900] = x[0]
+    x[901:1000:2] = x[900:1000:2]
+    placed = spark.createDataFrame([(i, 0, v.tobytes(), 0 if i < 900 else i) for i, v in enumerate(x)], schema)
+    assert embedding_links.audited_recall(placed, 0.93) < 0.5
