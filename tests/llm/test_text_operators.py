@@ -150,6 +150,25 @@ def test_surrogates_are_consistent_distinct_and_keep_their_format(spark):
     assert [r["n_replaced"] for r in rows] == [2, 2, 3, 0, 0, 0]
 
 
+def test_private_data_in_other_formats(spark):
+    # Made-up persons and numbers, and numbers that are no personal data.
+    whole = ["(743) 555-3824", "743-555-3824", "+33 1 23 45 67 89", "+44 20 7946 0958", "020 7946 0958", "01 23 45 67 89", "Mr John Smith", "Frau Muster-Beispiel", "Herr von Muster", "Mr J. O'Neil"]
+    clean = ["on 01-02-2024 12:30", "2024-01-02 10:11:12", "1,234,567 of 89", "3.14159265", "Mr and Mrs"]
+    same = ["Mr Smith", "Mr. Smith", "4000 1234 5678 9010", "4000-1234-5678-9010", "4000123456789010", "+33 1 23 45 67 89", "+33123456789"]
+    texts = [f"to {t}, then" for t in whole] + clean + same
+    rows = pii.replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    found = [r["text"] for r in rows]
+    for old, new in zip(whole, found, strict=False):
+        assert re.fullmatch(r"to .+, then", new)
+        assert not set(re.findall(r"[^\W\d_]{3,}|\d{3,}", old)) - {"Frau", "Herr", "von"} & set(re.findall(r"\w+", new)), (old, new)
+        if old[-1].isdigit():
+            assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"to {old}, then") != new
+    assert [r["n_replaced"] for r in rows] == [1] * len(whole) + [0] * len(clean) + [1] * len(same)
+    assert found[len(whole) : -len(same)] == clean
+    plain = [re.sub(r"[ .-]", "", t) for t in found[-len(same) :]]
+    assert plain[0] == plain[1] and plain[2] == plain[3] == plain[4] and plain[5] == plain[6]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Made-up names; more of them than there are first surrogates.
     names = [f"Mr. A{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(600)]
