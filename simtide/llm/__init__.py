@@ -13,4 +13,7 @@ apply it to a folder of tables:
 * ``embedding_links`` -- near-duplicate vectors found by neighbour descent.
 * ``quality`` -- quality scores from random Fourier features.
 * ``chat_format`` -- conversations expanded into one training example per reply.
+* ``hard_negatives`` -- rows of another label that score close to an anchor's positives.
+* ``main_text`` -- the article of a web page without menus, adverts and comments.
+* ``turn_repair`` -- broken conversations mended with the fewest edits.
 """
