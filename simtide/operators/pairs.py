@@ -50,6 +50,33 @@ def pair_scores(counts: DataFrame) -> DataFrame:
     )
 
 
+def score_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """How scores change when the counts ``new`` are added to ``earlier``: ``sid_a, sid_b, score``.
+
+    A score is a sum of products, so it grows by new times earlier counts in both directions and
+    new times new ones. ``earlier`` may hold several rows per server and address, which add up.
+    """
+    a, b = new.alias("a"), earlier.alias("b")
+    crossed = a.join(b, (F.col("a.ip") == F.col("b.ip")) & (F.col("a.sid") != F.col("b.sid"))).select(
+        F.least("a.sid", "b.sid").alias("sid_a"), F.greatest("a.sid", "b.sid").alias("sid_b"), (F.col("a.n") * F.col("b.n")).alias("product")
+    )
+    within = _shared(new).select("sid_a", "sid_b", (F.col("n_a") * F.col("n_b")).alias("product"))
+    return crossed.unionByName(within).groupBy("sid_a", "sid_b").agg(F.sum("product").cast("bigint").alias("score"))
+
+
+def folder_report(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Input rows and similar pairs per folder: ``folder, n_rows, n_similar, report``.
+
+    ``counts`` is ``folder, sid, ip, n``, where rows that are no valid requests have a null ``sid``.
+    """
+    rows = counts.groupBy("folder").agg(F.sum("n").cast("bigint").alias("n_rows"))
+    scores = _shared(counts.filter(F.col("sid").isNotNull()), ("folder",)).groupBy("folder", "sid_a", "sid_b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("score"))
+    similar = scores.filter(F.col("score") > threshold).groupBy("folder").agg(F.count("*").alias("n"))
+    return rows.join(similar, "folder", "left").select("folder", "n_rows", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_similar")).withColumn(
+        "report", F.format_string("%d, %d", "n_rows", "n_similar")
+    )
+
+
 def key_pairs(spark, num_keys: int) -> DataFrame:
     """Every unordered pair ``a < b`` of ``0..num_keys-1``, generated without a join."""
     return (

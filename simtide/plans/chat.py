@@ -87,6 +87,17 @@ CHAT_STREAM_INGEST_SQL = """
 SELECT DISTINCT ON (msg_id) msg_id, channel, sent_at, arrived_at, value FROM chat_lines
 """
 
+TICKER_MENTIONS_SQL = CHAT_WORDS_CTE + """
+, found AS (
+    SELECT symbol_id, msg_id, to_timestamp(floor(epoch_us(sent_at) / 3600000000) * 3600) AS hour_start, count(*) AS n
+    FROM pieces JOIN (SELECT DISTINCT symbol_id, ticker FROM symbols) ON word <> ''
+     AND translate(word, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+       = translate(ticker, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+    WHERE sent_at IS NOT NULL GROUP BY ALL
+)
+SELECT symbol_id, hour_start, sum(n)::BIGINT AS n_mentions, count(*) AS n_messages FROM found GROUP BY ALL
+"""
+
 
 def _chat(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chat_lines")
@@ -173,6 +184,13 @@ def chat_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return S.run_ingest(spark, table_path(root, "chat_lines"), job_dir(spark, "chat_stream_ingest"))
 
 
+def ticker_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, how often each listed ticker is mentioned in the market chat, counted while messages stream in."""
+    listed = read_table(spark, root, "symbols").select(F.col("symbol_id").alias("id"), F.col("ticker").alias("name"))
+    found = S.run_mentions(spark, table_path(root, "chat_lines"), job_dir(spark, "ticker_mentions"), listed)
+    return found.withColumnRenamed("id", "symbol_id")
+
+
 def approx_top_words(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
     """Frequent words of the whole chat stream from a bounded Misra-Gries summary."""
     return run_top_words(spark, table_path(root, "chat_lines"), job_dir(spark, "approx_top_words"), support)

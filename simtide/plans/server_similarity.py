@@ -19,6 +19,7 @@ from simtide.functions.keyed_random import keyed_uniform
 from simtide.functions.timebuckets import floor_seconds, utc_day
 from simtide.operators import frequency, graph, pairs, sketches
 from simtide.session import ensure_checkpoint_dir, job_dir, read_table, table_path
+from simtide.sources import files
 from simtide.sources import request_logs as rl
 from simtide.streaming import request_streams
 
@@ -201,15 +202,36 @@ def stream_request_rate(spark: SparkSession, root: str, num_keys: int = NUM_KEYS
     source = table_path(root, "request_lines")
     request_streams.run_request_rate(spark, source, f"{out}/stream", num_keys).write.parquet(f"{out}/rates")
     rates = spark.read.parquet(f"{out}/rates")
-    batch = server_request_rate(spark, root, num_keys).select(rates.columns)
-    both = rates.withColumn("side", F.lit(1)).unionByName(batch.withColumn("side", F.lit(-1)))
-    both.groupBy(rates.columns).agg(F.sum("side").alias("side")).filter("side <> 0").write.parquet(f"{out}/differences")
-    differing = spark.read.parquet(f"{out}/differences").count()
-    if differing:
-        log.warning("%d rates differ between stream and batch: %s/differences", differing, out)
+    _warn_of_differences(rates, server_request_rate(spark, root, num_keys), f"{out}/differences")
     return rates
 
 
+def _warn_of_differences(streamed: DataFrame, batch: DataFrame, path: str) -> None:
+    """Write the rows that only one of two results has to ``path`` and log a warning if there are any."""
+    both = streamed.withColumn("side", F.lit(1)).unionByName(batch.withColumn("side", F.lit(-1)))
+    both.groupBy(streamed.columns).agg(F.sum("side").alias("side")).filter("side <> 0").write.parquet(path)
+    differing = streamed.sparkSession.read.parquet(path).count()
+    if differing:
+        log.warning("%d rows differ between stream and batch: %s", differing, path)
+
+
+def log_folder_report(spark: SparkSession, root: str, num_keys: int = NUM_KEYS, threshold: int = THRESHOLD) -> DataFrame:
+    """The similarity report of every log folder, straight from raw text files.
+
+    The delivered lines are written to headerless text files in their folders. The files are
+    then read twice, at once and as a stream of text lines; both must give the same report.
+    """
+    out = job_dir(spark, "log_folder_report")
+    lines = rl.distinct_by(_lines(spark, root).select("line_id", "log_file", "line"), ["line_id"])
+    folder = F.regexp_replace("log_file", "/?[^/]*$", "")
+    files.write_folders(lines.select(folder.alias("folder"), F.col("line").alias("value")), f"{out}/logs")
+    counts = request_streams.folder_counts(files.folder_lines(spark.read, f"{out}/logs"), num_keys)
+    pairs.folder_report(counts, threshold).write.parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    _warn_of_differences(request_streams.run_folder_report(spark, f"{out}/logs", f"{out}/stream", num_keys, threshold), report, f"{out}/differences")
+    return report
+
+
 def per_minute_rate(valid: DataFrame) -> DataFrame:
     """``minute_start, sid, n, n_clients`` from distinct valid lines with ``logged_at``.
 

@@ -172,3 +172,28 @@ SELECT line_id, any_value(log_file) AS log_file, any_value(line) AS line,
        ('0x' || substr(md5('42:sample:' || line_id), 1, 8))::UBIGINT / 4294967296.0 AS u
 FROM request_lines GROUP BY line_id HAVING u < 0.01
 """
+
+LOG_FOLDER_REPORT_SQL = """
+WITH lines AS (
+    SELECT line_id, any_value(log_file) AS log_file, any_value(line) AS line FROM request_lines GROUP BY line_id
+), texts AS (
+    SELECT regexp_extract(log_file, '^(.*)/[^/]*$', 1, 's') AS folder, unnest(regexp_split_to_array(line, '\\r\\n|\\r|\\n')) AS text
+    FROM lines
+), fields AS (
+    SELECT folder, string_split(text, ',') AS f FROM texts WHERE text <> ''
+), parsed AS (
+    SELECT folder,
+        CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS sid,
+        CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS ip
+    FROM fields
+), counts AS (
+    SELECT folder, sid, ip, count(*) AS n FROM parsed WHERE sid BETWEEN 0 AND 99 AND ip IS NOT NULL GROUP BY ALL
+), scores AS (
+    SELECT folder, sum(a.n * b.n) AS score
+    FROM counts a JOIN counts b USING (folder, ip) WHERE a.sid < b.sid GROUP BY folder, a.sid, b.sid
+), totals AS (
+    SELECT folder, count(*) AS n_rows, (SELECT count(*) FROM scores s WHERE s.folder = p.folder AND score > 3000) AS n_similar
+    FROM parsed p GROUP BY folder
+)
+SELECT *, n_rows || ', ' || n_similar AS report FROM totals
+"""

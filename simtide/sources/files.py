@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 REQUEST_SCHEMA = "sid INT, ip INT"
 
@@ -21,6 +23,31 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def _decoded(path: Column) -> Column:
+    """A URL-encoded path as plain text; a plus sign is itself there."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def folder_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of all text files below ``path`` with their ``folder``, from ``spark.read`` or ``spark.readStream``.
+
+    The folder is the path of a file's folder, or for files of :func:`write_folders` the name
+    given there. Lines end in LF, CR or both; blank ones are included.
+    """
+    parent = F.regexp_replace(_decoded(F.col("_metadata.file_path")), "/[^/]*$", "")
+    name = F.regexp_extract(parent, "/folder=([^/]*)$", 1)
+    folder = F.when(name == "", parent).when(name == "__HIVE_DEFAULT_PARTITION__", "").otherwise(_decoded(name))
+    return reader.option("recursiveFileLookup", True).text(path).select(folder.alias("folder"), "value")
+
+
+def write_folders(lines: DataFrame, path: str) -> None:
+    """Write text lines (``folder, value``) as headerless text files below ``path``, one folder for each name.
+
+    Line breaks within a value start new lines in the file.
+    """
+    lines.select("folder", "value").hint("rebalance", "folder").write.partitionBy("folder").text(path)
+
+
 def typed_csv(spark: SparkSession, path: str, schema: str = REQUEST_SCHEMA) -> DataFrame:
     """Headerless CSV with a declared schema; fields that do not fit become NULL.
 

@@ -2,41 +2,39 @@
 
 * :func:`run_ingest` lands new lines in a clean typed table and a quarantine
   table, each line once, resuming from its checkpoint.
-* :func:`run_overlap` keeps per-address request counts in streaming state and
-  publishes the server-pair overlap scores after every micro-batch.
+* :func:`run_overlap` keeps the request counts in a table and publishes the
+  server-pair overlap scores after every micro-batch.
+* :func:`run_request_rate` counts requests per server and minute of event time.
+* :func:`run_folder_report` reads text files instead of a table and reports per folder.
 
-Repeated deliveries are identical rows, recognised by ``(line_id, ingested_at)``. The
-state has no watermark, as that would also drop new lines that are read out of order.
+Repeated deliveries are identical rows, recognised by their ``line_id`` among those that
+landed in the same hour; see :mod:`simtide.streaming.landed`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from simtide.functions.timebuckets import floor_seconds
+from simtide.operators import frequency, pairs
+from simtide.sources import files, versioned
 from simtide.sources import request_logs as rl
-from simtide.sources import versioned
-from simtide.streaming.runner import read_epochs, read_stream, run_available
+from simtide.streaming.landed import WriteBatch, run_new_rows
+from simtide.streaming.runner import epoch_sink, read_epochs, run_available
 
 INGEST_COLUMNS = ("line_id", "log_file", "logged_at", "ingested_at", "sid", "ip")
 QUARANTINE_COLUMNS = ("line_id", "log_file", "line", "reason")
 
 
-def lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Request lines as a stream, each ``line_id`` once."""
-    return (
-        read_stream(spark, source, max_files_per_trigger)
-        .dropDuplicates(["line_id", "ingested_at"])
-    )
+def run_lines(spark: SparkSession, source: str, out: str, write: WriteBatch, max_files_per_trigger: int | None = None) -> None:
+    """Stream request lines through ``write``, each ``line_id`` once."""
+    run_new_rows(spark, source, out, "line_id", "ingested_at", write, max_files_per_trigger)
 
 
-def run_ingest(spark: SparkSession, source: str, out: str, num_keys: int = rl.DEFAULT_NUM_KEYS) -> tuple[DataFrame, DataFrame]:
+def run_ingest(
+    spark: SparkSession, source: str, out: str, num_keys: int = rl.DEFAULT_NUM_KEYS, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split arriving lines into ``out/clean`` and ``out/quarantine``; return both tables.
 
     Every micro-batch is parsed once (persisted for its two writes) and each
@@ -56,7 +54,7 @@ def run_ingest(spark: SparkSession, source: str, out: str, num_keys: int = rl.DE
         finally:
             parsed.unpersist()
 
-    run_available(lines_stream(spark, source).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    run_lines(spark, source, out, write, max_files_per_trigger)
     clean = read_epochs(
         spark, f"{out}/clean",
         "line_id bigint, log_file string, logged_at timestamp, ingested_at timestamp, sid int, ip int",
@@ -67,51 +65,6 @@ def run_ingest(spark: SparkSession, source: str, out: str, num_keys: int = rl.DE
     return clean, quarantine
 
 
-PAIR_DELTA_SCHEMA = "sid_a int, sid_b int, delta long"
-ADDRESS_STATE_SCHEMA = "sids array<int>, counts array<long>"
-
-
-def address_pair_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per client address: fold this batch's requests into the per-server counts
-    kept in state, and emit how every affected pair's score changes.
-
-    The state of an address holds at most one count per server, so even a proxy
-    seen by every server keeps a small state. The change of pair ``(a, b)`` is
-    ``new_a * new_b - old_a * old_b``; summed over addresses and batches it
-    telescopes to the final score.
-    """
-    sids = np.concatenate([b["sid"].to_numpy(dtype=np.int64) for b in batches])
-    added_sids, added = np.unique(sids, return_counts=True)
-    if state.exists:
-        old_sids, old_counts = state.get
-        old_sids = np.asarray(old_sids, dtype=np.int64)
-        old_counts = np.asarray(old_counts, dtype=np.int64)
-    else:
-        old_sids = np.empty(0, dtype=np.int64)
-        old_counts = np.empty(0, dtype=np.int64)
-    servers = np.union1d(old_sids, added_sids)
-    old = np.zeros(len(servers), dtype=np.int64)
-    old[np.searchsorted(servers, old_sids)] = old_counts
-    new = old.copy()
-    new[np.searchsorted(servers, added_sids)] += added
-    state.update((servers.tolist(), new.tolist()))
-    if len(servers) < 2:
-        return
-    a, b = np.triu_indices(len(servers), 1)
-    delta = new[a] * new[b] - old[a] * old[b]
-    live = delta != 0
-    if live.any():
-        yield pd.DataFrame(
-            {
-                "sid_a": servers[a[live]].astype(np.int32),
-                "sid_b": servers[b[live]].astype(np.int32),
-                "delta": delta[live],
-            }
-        )
-
-
 def run_overlap(
     spark: SparkSession,
     source: str,
@@ -122,42 +75,36 @@ def run_overlap(
 ) -> DataFrame:
     """Keep pair overlap scores current while request lines stream in.
 
-    Each micro-batch sums the per-address pair changes (partial aggregation) and
-    adds them to the previous published snapshot, writing a new snapshot version;
+    Each micro-batch adds its counts per server and address to a stored table, joins them
+    with it to find how the scores change, and writes a new snapshot of the scores;
     snapshots hold one row per pair, bounded by the server domain. Returns the
     latest snapshot: ``sid_a, sid_b, score, is_similar``.
     """
-    snapshots = f"{out}/scores"
-    valid = (
-        rl.with_fields(lines_stream(spark, source, max_files_per_trigger))
-        .filter(rl.is_valid(num_keys))
-        .select("ip", "sid")
-    )
-    deltas = valid.groupBy("ip").applyInPandasWithState(
-        address_pair_deltas, PAIR_DELTA_SCHEMA, ADDRESS_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    snapshots, counts = f"{out}/scores", f"{out}/counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("sid_a", "sid_b").agg(F.sum("delta").alias("score"))
+        session = batch.sparkSession
+        valid = rl.with_fields(batch).filter(rl.is_valid(num_keys))
+        frequency.request_counts(valid).write.mode("overwrite").parquet(f"{counts}/epoch={batch_id}")
+        stored = session.read.parquet(counts)
+        scores = pairs.score_changes(stored.filter(F.col("epoch") == batch_id), stored.filter(F.col("epoch") < batch_id))
         # The snapshot preceding this batch; a replayed batch rebuilds from the same one.
-        prior = versioned.latest_version(spark, snapshots, below=batch_id)
-        scores = change
+        prior = versioned.latest_version(session, snapshots, below=batch_id)
         if prior is not None:
-            previous = spark.read.parquet(f"{snapshots}/version={prior}")
-            scores = previous.select("sid_a", "sid_b", "score").unionByName(change)
+            scores = session.read.parquet(f"{snapshots}/version={prior}").unionByName(scores)
         scores = scores.groupBy("sid_a", "sid_b").agg(F.sum("score").cast("bigint").alias("score"))
         scores.write.mode("overwrite").parquet(f"{snapshots}/version={batch_id}")
 
-    run_available(deltas.writeStream.foreachBatch(publish), f"{out}/checkpoint")
+    run_lines(spark, source, out, publish, max_files_per_trigger)
     latest = versioned.read_latest(spark, snapshots)
     if latest is None:
         latest = spark.createDataFrame([], "sid_a int, sid_b int, score bigint")
-    return latest.filter(F.col("score") > 0).select(
-        "sid_a", "sid_b", "score", (F.col("score") > threshold).cast("int").alias("is_similar")
-    )
+    return latest.select("sid_a", "sid_b", "score", (F.col("score") > threshold).cast("int").alias("is_similar"))
 
 
-def run_request_rate(spark: SparkSession, source: str, out: str, num_keys: int = rl.DEFAULT_NUM_KEYS) -> DataFrame:
+def run_request_rate(
+    spark: SparkSession, source: str, out: str, num_keys: int = rl.DEFAULT_NUM_KEYS, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Requests and distinct clients per server per minute of event time, from a stream.
 
     Each micro-batch writes its per-(minute, server, client) counts as an epoch;
@@ -165,19 +112,49 @@ def run_request_rate(spark: SparkSession, source: str, out: str, num_keys: int =
     minute they were logged and the result equals the batch job's.
     """
 
-    def counts(batch: DataFrame, batch_id: int) -> None:
+    def counts(batch: DataFrame) -> DataFrame:
         valid = rl.with_fields(batch).filter(rl.is_valid(num_keys) & F.col("logged_at").isNotNull())
-        (
-            valid.withColumn("minute_start", floor_seconds("logged_at", 60))
-            .groupBy("minute_start", "sid", "ip")
-            .agg(F.count("*").alias("n"))
-            .write.mode("overwrite")
-            .parquet(f"{out}/counts/epoch={batch_id}")
-        )
-
-    run_available(lines_stream(spark, source).writeStream.foreachBatch(counts), f"{out}/checkpoint")
+        timed = valid.withColumn("minute_start", floor_seconds("logged_at", 60))
+        return timed.groupBy("minute_start", "sid", "ip").agg(F.count("*").alias("n"))
+
+    run_lines(spark, source, out, epoch_sink(f"{out}/counts", counts), max_files_per_trigger)
     parts = read_epochs(spark, f"{out}/counts", "minute_start timestamp, sid int, ip int, n bigint")
     per_client = parts.groupBy("minute_start", "sid", "ip").agg(F.sum("n").alias("n"))
     return per_client.groupBy("minute_start", "sid").agg(
         F.sum("n").cast("bigint").alias("n"), F.count("*").cast("bigint").alias("n_clients")
     )
+
+
+def folder_counts(lines: DataFrame, num_keys: int = rl.DEFAULT_NUM_KEYS) -> DataFrame:
+    """Requests per folder, server and address (``folder, sid, ip, n``) of text lines (``folder, value``).
+
+    Empty lines are no rows. Rows that are no valid request are counted together, without server.
+    """
+    parsed = rl.with_fields(lines.filter("value <> ''"), "value")
+    valid = rl.is_valid(num_keys)
+    return parsed.groupBy("folder", *(F.when(valid, F.col(c)).alias(c) for c in ("sid", "ip"))).agg(F.count("*").cast("bigint").alias("n"))
+
+
+def run_folder_report(
+    spark: SparkSession,
+    path: str,
+    out: str,
+    num_keys: int = rl.DEFAULT_NUM_KEYS,
+    threshold: int = pairs.DEFAULT_THRESHOLD,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The similarity report of every folder of request logs below ``path``, read as a stream of text lines.
+
+    Equal lines are separate requests; every file is read once, and new files are added by the
+    next run. Returns ``folder, n_rows, n_similar, report``.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return folder_counts(batch, num_keys)
+
+    run_available(files.folder_lines(reader, path).writeStream.foreachBatch(epoch_sink(f"{out}/counts", counts)), f"{out}/checkpoint")
+    parts = read_epochs(spark, f"{out}/counts", "folder string, sid int, ip int, n bigint")
+    return pairs.folder_report(parts.groupBy("folder", "sid", "ip").agg(F.sum("n").alias("n")), threshold)

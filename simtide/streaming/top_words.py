@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from simtide.functions.text import explode_words
 from simtide.operators.sketches import misra_gries_merge
 from simtide.sources import versioned
-from simtide.streaming.chat_streams import messages_stream
-from simtide.streaming.runner import read_epochs, run_available
+from simtide.streaming.chat_streams import run_messages
+from simtide.streaming.runner import read_epochs
 
 
 def run_top_words(
-    spark: SparkSession, source: str, out: str, support: float = 0.001, k: int = 10_000
+    spark: SparkSession, source: str, out: str, support: float = 0.001, k: int = 10_000, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Words whose estimated count reaches ``support`` of all words, minus the error bound.
 
@@ -44,7 +44,7 @@ def run_top_words(
         finally:
             counts.unpersist()
 
-    run_available(messages_stream(spark, source).writeStream.foreachBatch(fold), f"{out}/checkpoint")
+    run_messages(spark, source, out, fold, max_files_per_trigger)
     summary = versioned.read_latest(spark, summaries)
     if summary is None:
         return spark.createDataFrame([], "word string, n_est bigint")

@@ -67,6 +67,8 @@ CASES = {
     "window_word_count_late_cutoff": (chat.window_word_count_late_cutoff, chat.WINDOW_WORD_COUNT_LATE_CUTOFF_SQL),
     "stream_keyword_count": (chat.stream_keyword_count, chat.STREAM_KEYWORD_COUNT_SQL),
     "running_word_totals": (chat.running_word_totals, chat.RUNNING_WORD_TOTALS_SQL),
+    "ticker_mentions": (chat.ticker_mentions, chat.TICKER_MENTIONS_SQL),
+    "log_folder_report": (srv.log_folder_report, srv_sql.LOG_FOLDER_REPORT_SQL),
     "chat_stream_ingest": (chat.chat_stream_ingest, chat.CHAT_STREAM_INGEST_SQL),
 }
 

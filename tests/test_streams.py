@@ -160,3 +160,80 @@ def test_top_words_resume_from_checkpoint(spark, scratch):
     assert set(first) == set(second) == {"hot"}
     assert 100 - 200 / 11 <= first["hot"] <= 100
     assert 200 - 400 / 11 <= second["hot"] <= 200
+
+
+def messages(rng, n):
+    """Made-up messages over many hours, a few of them delivered twice and out of order."""
+    words = ["abcde", "ABCDE", "AbCdE!", "zz", "", "a\tb", "up"]
+    rows = [(i, "#x", at(rng.randrange(40_000)) if i % 9 else None, at(rng.randrange(9_000)), " ".join(rng.choices(words, k=rng.randrange(6)))) for i in range(n)]
+    rows += rng.sample(rows, n // 5)
+    rng.shuffle(rows)
+    return rows
+
+
+def test_results_do_not_depend_on_micro_batches(spark, scratch):
+    import random
+
+    rows = messages(random.Random(1), 200)
+    for n in range(4):
+        drop_file(spark, scratch, f"part{n}", rows[n::4], CHAT)
+    listed = spark.createDataFrame([(1, "Abcde"), (2, "ZZ"), (3, "zz"), (4, ""), (5, "none")], "id bigint, name string")
+    jobs = {
+        "batches": S.run_batch_word_count,
+        "windows": S.run_window_word_count,
+        "cut": lambda *a, **b: S.run_window_word_count(*a, cutoff_seconds=600, **b),
+        "keyword": lambda *a, **b: S.run_keyword_count(*a, keyword="BC", **b),
+        "totals": S.run_running_totals,
+        "ingest": S.run_ingest,
+        "mentions": lambda *a, **b: S.run_mentions(*a, listed, **b),
+    }
+    source = f"{scratch}/*.parquet"
+    for name, job in jobs.items():
+        whole, split = (sorted(map(tuple, job(spark, source, f"{scratch}-{name}-{n}", max_files_per_trigger=n).collect()), key=str) for n in (None, 1))
+        assert whole and whole == split, name
+    previews = [sorted(map(tuple, S.batch_previews(spark, f"{scratch}-batches-{n}").collect())) for n in (None, 1)]
+    assert previews[0] == previews[1] and max(p[1] for p in previews[0]) <= 10
+
+    # Mentions against a plain count.
+    names, plain = {"ABCDE": [1], "ZZ": [2, 3]}, {}
+    for _, _, sent, _, text in set(rows):
+        for word in set(text.upper().split(" ")) & set(names) if sent else ():
+            for i in names[word]:
+                n, m = plain.get((i, sent.replace(minute=0, second=0)), (0, 0))
+                plain[i, sent.replace(minute=0, second=0)] = (n + text.upper().split(" ").count(word), m + 1)
+    assert {(i, hour): (n, m) for i, hour, n, m in split} == plain
+
+
+def test_old_messages_count_once_and_repeats_never(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    os.makedirs(src)
+    drop_file(spark, src, "a", [(1, "#x", at(0), at(90_000), "new")], CHAT)
+    S.run_running_totals(spark, src, out)
+    # A day-old message that was never read, and a repeat of the first one.
+    drop_file(spark, src, "b", [(2, "#x", at(0), at(1), "old"), (1, "#x", at(0), at(90_000), "new")], CHAT)
+    assert {r.word: r.n for r in S.run_running_totals(spark, src, out).collect()} == {"new": 1, "old": 1}
+    assert not os.path.exists(f"{out}/checkpoint/state")  # nothing is kept as streaming state
+
+
+def test_folder_report_from_text_files(spark, scratch):
+    from simtide.sources import files
+
+    os.makedirs(f"{scratch}/logs/a+b %2F/deep")
+    # Made-up requests: servers 1 and 2 share address 5, 60 times each in the first folder.
+    with open(f"{scratch}/logs/a+b %2F/one.csv", "w") as file:
+        file.write("1,5\n2,5\r\n" * 60 + "\n x\n１,5\r7")
+    with open(f"{scratch}/logs/a+b %2F/deep/two.csv", "w") as file:
+        file.write("1,5\n2,5,9\n")
+    want = [(f"file:{scratch}/logs/a+b %2F", 123, 1, "123, 1"), (f"file:{scratch}/logs/a+b %2F/deep", 2, 0, "2, 0")]
+    found = R.run_folder_report(spark, f"{scratch}/logs", f"{scratch}/out", max_files_per_trigger=1)
+    assert sorted(map(tuple, found.collect())) == want
+    # A new file is added to the counts of its folder.
+    with open(f"{scratch}/logs/a+b %2F/deep/three.csv", "w") as file:
+        file.write("1,5\n2,5\n" * 59)
+    found = R.run_folder_report(spark, f"{scratch}/logs", f"{scratch}/out")
+    assert sorted(map(tuple, found.collect()))[1][1:] == (120, 1, "120, 1")
+    # Folders written by name come back under that name.
+    names = ["", "a/b", "2026-01-01", "007", "a+b=%2F é:"]
+    files.write_folders(spark.createDataFrame([(n, "1,2\n3,4") for n in names], "folder string, value string"), f"{scratch}/named")
+    back = files.folder_lines(spark.read, f"{scratch}/named").groupBy("folder").count().collect()
+    assert {r["folder"]: r["count"] for r in back} == dict.fromkeys(names, 2)
