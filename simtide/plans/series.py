@@ -17,7 +17,7 @@ from simtide.functions.keyed_random import keyed_uniform
 from simtide.operators import neighbors, quality, triples
 from simtide.session import ensure_checkpoint_dir, job_dir, read_table
 from simtide.sources import closes as C
-from simtide.sources import versioned
+from simtide.sources import files, versioned
 
 SEED = 42
 
@@ -225,15 +225,15 @@ def column_names(loads: DataFrame, symbols: DataFrame) -> dict[int, str]:
 
 
 def close_wide_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export closes as one wide CSV file (a row per date, a column per ticker).
+    """Export closes as one wide CSV table (a row per date, a column per ticker).
 
-    Rows are bounded by the calendar, so the single file is written by one task.
+    The part files, joined by name, are one file in date order.
     """
     loads = _loads(spark, root)
     out = job_dir(spark, "close_wide_export")
     wide_closes(loads, column_names(loads, read_table(spark, root, "symbols"))).write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    rows.repartition(1).sortWithinPartitions("trade_date").write.option("header", True).csv(f"{out}/csv")
+    files.write_whole_csv(rows, f"{out}/csv", ["trade_date"])
     return rows.orderBy("trade_date")
 
 

@@ -112,3 +112,39 @@ def write_indexed_csv(df: DataFrame, path: str, index_col: str = "row_idx", part
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def _column(name: str) -> Column:
+    """The column called ``name``, whatever characters that holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def numbered_rows(df: DataFrame, order: Sequence[str], path: str, index_col: str = "row_idx") -> DataFrame:
+    """Store ``df`` in ``order`` under ``path`` and number its rows from 0 without gaps, ``index_col`` first.
+
+    Rows are sorted by ranges, so no task sees them all: each range counts its own rows, and
+    adds how many the ranges before it hold. There is one such count per range.
+    """
+    place = F.monotonically_increasing_id()  # the range in the upper bits, the row within it in the lower 33
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    before = F.sum("n").over(Window.orderBy("_range")) - F.col("n")
+    offsets = rows.groupBy("_range").agg(F.count("*").alias("n")).select("_range", before.alias("_before"))
+    index = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)
+    return rows.join(offsets, "_range").select(index.cast("bigint").alias(index_col), *map(_column, df.columns))
+
+
+def write_whole_csv(df: DataFrame, path: str, order: Sequence[str], index_col: str | None = None) -> None:
+    """Write ``df`` as part files that are one comma-separated file when joined by name.
+
+    Rows are in ``order`` across the files, and only the first file has a header, in which
+    ``index_col`` has no name. Values are written as they are; see :func:`write_indexed_csv`.
+    """
+    options = {"emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    names = F.struct(*(F.lit("" if c == index_col else c).alias(f"c{n}") for n, c in enumerate(df.columns)))
+    keys = [_column(c).alias(f"_k{n}") for n, c in enumerate(order)]
+    lines = df.select(F.lit(1).alias("_part"), *keys, F.to_csv(F.struct(*(_column(c).alias(f"c{n}") for n, c in enumerate(df.columns))), options).alias("value"))
+    nothing = [F.lit(None).cast(lines.schema[f"_k{n}"].dataType).alias(f"_k{n}") for n in range(len(order))]
+    header = df.sparkSession.range(1).select(F.lit(0).alias("_part"), *nothing, F.to_csv(names, options).alias("value"))
+    keys = ["_part", *(f"_k{n}" for n in range(len(order)))]
+    header.unionByName(lines).repartitionByRange(*keys).sortWithinPartitions(*keys).select("value").write.text(path)

@@ -51,6 +51,7 @@ CASES = {
     "close_revision_merge": (series.close_revision_merge, series_sql.CLOSE_REVISION_MERGE_SQL),
     "feed_daily_prices": (price_preparation.feed_daily_prices, price_preparation.FEED_DAILY_PRICES_SQL),
     "close_series_gaps": (price_preparation.close_series_gaps, price_preparation.CLOSE_SERIES_GAPS_SQL),
+    "filled_price_export": (price_preparation.filled_price_export, price_preparation.FILLED_PRICE_EXPORT_SQL),
     "stream_request_rate": (srv.stream_request_rate, srv_sql.SERVER_REQUEST_RATE_SQL),
     "feed_keyword_lines": (feeds.feed_keyword_lines, feeds.KEYWORD_LINES_SQL),
     "feed_keyword_line_count": (feeds.feed_keyword_line_count, feeds.KEYWORD_LINE_COUNT_SQL),

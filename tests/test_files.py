@@ -50,3 +50,23 @@ def test_columns_to_vectors_and_keyed_uniforms(spark):
     b = with_keyed_uniforms(wide.repartition(3), ["pos"]).orderBy("pos").collect()
     assert a == b and all(0 <= r.Q_2 < 1 and 0 <= r.Q_3 < 1 for r in a)
     assert a[0].Q_2 == pytest.approx(int("0x" + __import__("hashlib").md5(b"42:Q_2:0").hexdigest()[:8], 16) / 2**32)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_part_files_are_one_numbered_file(spark, scratch, partitions):
+    import csv
+    import glob
+
+    rows = [(n * 7 % 1000, f'a "{n}", b' if n % 3 else None, "" if n % 2 else " x ", n / 3) for n in range(1000)]
+    table = spark.createDataFrame(rows, "`key.1` int, text string, row_idx string, price double").repartition(partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = files.numbered_rows(table, ["`key.1`"], f"{scratch}/rows", "n")
+        files.write_whole_csv(numbered, f"{scratch}/csv", ["n"], index_col="n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(f"{scratch}/csv/part-*"))
+    assert len(parts) > 1
+    found = list(csv.reader(line for part in parts for line in open(part, newline="")))
+    assert found[0] == ["", "key.1", "text", "row_idx", "price"]
+    assert [(int(n), int(k), t or None, r, float(p)) for n, k, t, r, p in found[1:]] == [(n, *row) for n, row in enumerate(sorted(rows, key=lambda row: row[0]))]

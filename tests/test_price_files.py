@@ -29,4 +29,4 @@ def test_repeated_tickers_and_unusable_prices(spark, scratch):
     assert [tuple(r)[1:5] for r in exported.collect()] == [(1.0, 1.0, 1.0, 0.1), (2.0, 2.0, 2.5, 1e-9)]
     found = price_preparation.wide_file_triple_search(spark, scratch).orderBy("ordinal").collect()
     assert [(r.sym_i, r.sym_j, r.sym_k) for r in found] == [(1, 2, 3), (1, 2, 4), (2, 3, 4)]
-    assert glob.glob(f"{work_dir(spark)}/simtide/wide_file_triple_search/*/closes/*.csv")
+    assert glob.glob(f"{work_dir(spark)}/simtide/wide_file_triple_search/*/closes/part-*")
