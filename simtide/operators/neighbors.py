@@ -4,22 +4,22 @@ Only *usable* series take part: complete (no NULL element) with a non-zero
 norm. Each is scaled to unit length once, so a pair's cosine is one dot product.
 Pairs are enumerated by the block-partitioned join, and the top ``k`` per series
 is chosen in two bounded steps: first within each block of candidate
-neighbours, then over the few survivors per series.
+neighbours, then over the few survivors per series. The approximate search
+compares each series only with those near the same pivots.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simtide.functions.ranking import ordered_rank
-from simtide.operators.blockjoin import ordered_pairs
+from simtide.operators.blockjoin import all_blocks, ordered_pairs
 from simtide.session import ensure_checkpoint_dir
 
-CANDIDATE_BLOCK = 1024
-
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``symbol_id, pos, u``: usable series scaled to unit length."""
@@ -49,134 +49,125 @@ def pairs_at_least(vectors: DataFrame, n: int, tau: float) -> DataFrame:
     return barrier.filter(F.col("cosine") >= tau)
 
 
-def top_k(candidates: DataFrame, k: int) -> DataFrame:
-    """Keep the ``k`` best ``neighbor_id`` per ``symbol_id`` (cosine desc, then smaller id).
+# Pivots split the series into cells; their number grows with the square root of the table up to here.
+MAX_PIVOTS = 1024
+MIN_CELL, MAX_CELL = 64, 2048
+# How many cosines a task holds at once, and how far a matrix product may be off.
+TILE, ROUNDING = 1 << 17, 1e-9
+FOUND = "symbol_id bigint, neighbor_id bigint, cosine double"
 
-    ``candidates`` carries ``symbol_id, neighbor_id, neighbor_pos, cosine``.
-    """
-    order = [F.col("cosine").desc(), F.col("neighbor_id").asc()]
-    blocked = candidates.withColumn("_nb", F.floor(F.col("neighbor_pos") / CANDIDATE_BLOCK))
-    first = blocked.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("symbol_id", "_nb").orderBy(*order))
-    ).filter(F.col("_r") <= k)
-    return (
-        first.withColumn("rank", F.row_number().over(Window.partitionBy("symbol_id").orderBy(*order)))
-        .filter(F.col("rank") <= k)
-        .select("symbol_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "cosine")
-    )
 
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=float) for v in vectors])
 
-def nearest_neighbors(vectors: DataFrame, n: int, k: int = 5) -> DataFrame:
-    """``symbol_id, rank, neighbor_id, cosine``: the ``k`` most similar usable series."""
-    pairs = pair_cosines(vectors, n)
-    both = pairs.select(
-        F.col("symbol_a").alias("symbol_id"), F.col("symbol_b").alias("neighbor_id"),
-        F.col("pb").alias("neighbor_pos"), "cosine",
-    ).unionByName(
-        pairs.select(
-            F.col("symbol_b").alias("symbol_id"), F.col("symbol_a").alias("neighbor_id"),
-            F.col("pa").alias("neighbor_pos"), "cosine",
-        )
-    )
-    return top_k(both, k)
 
+def _cells(pivots: np.ndarray, first: int, last: int):
+    """Every series with the numbers of its ``first`` to ``last`` nearest cells, as an array."""
+
+    def assign(frames):
+        for frame in frames:
+            if len(frame):
+                nearest = np.argsort(-(_matrix(frame["u"]) @ pivots.T), axis=1, kind="stable")[:, first:last]
+                yield frame.assign(cells=list(nearest.astype(np.int32)))
+
+    return assign
 
-def _signature_kernel(tables: int, bits: int, d: int, seed: int, centre: list[float]):
-    """SimHash signatures of a partition's vectors, one row per (series, table).
 
-    The hyperplanes come from a seeded generator, so every task draws the same
-    ones; a signature packs the signs of ``bits`` projections into an integer.
+def _search(k: int):
+    """The ``k`` most similar of a block of series for every series that asks, of equal ones the smaller ids.
+
+    A matrix product finds who may be among them; the cosines of these few are then summed up in
+    the order of the dates, so that equal series tie exactly.
     """
 
-    def signatures(frames):
-        planes = np.random.default_rng(seed).standard_normal((tables * bits, d))
-        mid = np.asarray(centre, dtype=float)
-        weights = np.left_shift(1, np.arange(bits, dtype=np.int64))
-        for frame in frames:
-            m = len(frame)
-            if not m:
-                continue
-            w = np.stack([np.asarray(u, dtype=float) for u in frame["u"]]) - mid
-            signs = (w @ planes.T > 0).reshape(m, tables, bits)
-            yield pd.DataFrame(
-                {
-                    "symbol_id": np.repeat(frame["symbol_id"].to_numpy(dtype=np.int64), tables),
-                    "pos": np.repeat(frame["pos"].to_numpy(dtype=np.int64), tables),
-                    "tbl": np.tile(np.arange(tables, dtype=np.int32), m),
-                    "sig": (signs * weights).sum(axis=2).ravel().astype(np.int64),
-                }
-            )
-
-    return signatures
+    def search(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        found, cosines = [np.empty((0, 2), np.int64)], [np.empty(0)]
+        if len(asking) and len(members):
+            ids, units = members["symbol_id"].to_numpy(np.int64), _matrix(members["u"])
+            step, kth = max(1, TILE // len(ids)), max(len(ids) - k, 0)
+            for at in range(0, len(asking), step):
+                own, vectors = asking["symbol_id"].to_numpy(np.int64)[at : at + step], _matrix(asking["u"].iloc[at : at + step])
+                rough = vectors @ units.T
+                rough[own[:, None] == ids] = -np.inf
+                least = np.partition(rough, kth, axis=1)[:, [kth]]
+                rows, columns = np.nonzero((rough >= least - ROUNDING) & (rough > -np.inf))
+                exact = np.cumsum(vectors[rows] * units[columns], axis=1)[:, -1]
+                order = np.lexsort((ids[columns], -exact, rows))
+                rows, columns, exact = rows[order], columns[order], exact[order]
+                first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+                found.append(np.column_stack((own[rows[first]], ids[columns[first]])))
+                cosines.append(exact[first])
+        pairs = np.concatenate(found)
+        return pd.DataFrame({"symbol_id": pairs[:, 0], "neighbor_id": pairs[:, 1], "cosine": np.concatenate(cosines)})
+
+    return search
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("symbol_id").orderBy(F.col("cosine").desc(), "neighbor_id")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
+def nearest_neighbors(vectors: DataFrame, n: int, k: int = 5) -> DataFrame:
+    """``symbol_id, rank, neighbor_id, cosine``: the ``k`` most similar usable series.
+
+    Blocks of series meet as matrices; each keeps its best, from which the best of all are taken.
+    """
+    units = unit_vectors(vectors).select("symbol_id", "pos", "u")
+    asking, members = all_blocks(units, units, "pos", "pos", n, n, MAX_CELL)
+    found = asking.groupBy("_lb", "_rb").cogroup(members.groupBy("_lb", "_rb")).applyInPandas(_search(k), FOUND)
+    return _best(found, k).select("symbol_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "cosine")
 
 
 def approximate_neighbors(
-    vectors: DataFrame,
-    n: int,
-    k: int = 5,
-    tables: int = 8,
-    bits: int = 16,
-    window: int = 16,
-    seed: int = 42,
+    vectors: DataFrame, n: int, k: int = 5, recall: float = 0.95, audited: int = 200, probes: int = 4, seed: int = 42
 ) -> DataFrame:
     """Approximate ``k`` nearest neighbours by cosine, with exact cosines for the pairs returned.
 
-    Candidates come from sorted SimHash signatures: ``tables`` signatures of
-    ``bits`` random hyperplanes each (taken around the mean direction, since
-    price series share a common movement). In every table the series are sorted
-    by signature and each is paired with the ``window`` series that follow it, so
-    a series meets at most ``2 * window * tables`` candidates whatever the bucket
-    sizes. Candidates are scored exactly and the best ``k`` kept.
+    Each series belongs to the cell of its nearest pivot, one of at most ``sqrt(n)`` series. It
+    searches its ``probes`` nearest cells, then as many again, then twice as many, and so on, until
+    a round no longer improves its neighbours. About ``audited`` series also search all cells; while
+    less than ``recall`` of their true neighbours are found, all series go on to the next cells.
+    Large cells are searched in parts, so no task holds more than a part and those who ask for it.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    units = unit_vectors(vectors).checkpoint()  # read by five branches below
-    length = units.select(F.size("u")).first()
-    if length is None:
+    units = unit_vectors(vectors).select("symbol_id", "u").checkpoint()
+    n = units.count()
+    if n == 0:
         return spark.createDataFrame([], "symbol_id bigint, neighbor_id bigint, rank int, cosine double")
-    d = length[0]
-    # Mean direction: one value per trading date, bounded by the calendar.
-    centre = (
-        units.select(F.posexplode("u").alias("t", "v"))
-        .groupBy("t")
-        .agg(F.avg("v").alias("c"))
-        .agg(F.array_sort(F.collect_list(F.struct("t", "c"))).alias("e"))
-        .select(F.transform("e", lambda x: x["c"]).alias("centre"))
-        .first()["centre"]
-    )
-    kernel = _signature_kernel(tables, bits, d, seed, [float(c) for c in centre])
-    signatures = units.select("symbol_id", "pos", "u").mapInPandas(
-        kernel, "symbol_id bigint, pos bigint, tbl int, sig bigint"
-    )
-    ordered = ordered_rank(
-        signatures.withColumn("key", F.shiftleft(F.col("sig"), 32) + F.col("pos")), ["tbl"], "key", "r"
-    ).withColumn("blk", F.floor(F.col("r") / window))
-    left = ordered.select("tbl", "blk", F.col("r").alias("ra"), F.col("symbol_id").alias("sa"))
-    right = ordered.select(
-        "tbl", F.explode(F.array(F.col("blk"), F.col("blk") - 1)).alias("blk"),
-        F.col("r").alias("rb"), F.col("symbol_id").alias("sb"),
-    )
-    candidates = (
-        left.join(right, ["tbl", "blk"])
-        .filter((F.col("rb") > F.col("ra")) & (F.col("rb") - F.col("ra") <= window))
-        .select(F.least("sa", "sb").alias("symbol_a"), F.greatest("sa", "sb").alias("symbol_b"))
-        .distinct()
-    )
-    ua = units.select(F.col("symbol_id").alias("symbol_a"), F.col("u").alias("ua"))
-    ub = units.select(F.col("symbol_id").alias("symbol_b"), F.col("pos").alias("pb"), F.col("u").alias("ub"))
-    scored = (
-        candidates.join(ua, "symbol_a")
-        .join(ub, "symbol_b")
-        .join(units.select(F.col("symbol_id").alias("symbol_a"), F.col("pos").alias("pa")), "symbol_a")
-        .select("symbol_a", "symbol_b", "pa", "pb", _unit_dot("ua", "ub").alias("cosine"))
-    )
-    both = scored.select(
-        F.col("symbol_a").alias("symbol_id"), F.col("symbol_b").alias("neighbor_id"),
-        F.col("pb").alias("neighbor_pos"), "cosine",
-    ).unionByName(
-        scored.select(
-            F.col("symbol_b").alias("symbol_id"), F.col("symbol_a").alias("neighbor_id"),
-            F.col("pa").alias("neighbor_pos"), "cosine",
-        )
-    )
-    return top_k(both, k).select("symbol_id", "neighbor_id", "rank", "cosine")
+    by_chance = F.xxhash64("symbol_id", F.lit(seed))
+    n_pivots = min(math.isqrt(n), math.ceil(n / MIN_CELL), MAX_PIVOTS)
+    pivots = _matrix(pd.Series([row["u"] for row in units.orderBy(by_chance).limit(n_pivots).collect()]))
+
+    def in_cells(series: DataFrame, first: int, last: int) -> DataFrame:
+        cells = series.select("symbol_id", "u").mapInPandas(_cells(pivots, first, last), "symbol_id bigint, u array<double>, cells array<int>")
+        return cells.select("symbol_id", "u", F.explode("cells").alias("cell"))
+
+    members = in_cells(units, 0, 1).checkpoint()
+    parts = members.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL).cast("int").alias("parts")).checkpoint()
+    members = members.join(parts, "cell").select("cell", F.pmod(by_chance, "parts").cast("int").alias("part"), "symbol_id", "u").checkpoint()
+
+    def search(series: DataFrame, first: int, last: int) -> DataFrame:
+        asking = in_cells(series, first, last).join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return asking.groupBy("cell", "part").cogroup(members.groupBy("cell", "part")).applyInPandas(_search(k), FOUND)
+
+    sample = units.filter(F.pmod(by_chance, F.lit(n)) < audited)
+    best, truth, asking, first, last = None, None, units, 0, probes
+    while True:
+        found = search(asking, first, last).withColumn("is_new", F.lit(True))
+        if best is not None:
+            found = best.select(*found.columns[:3], F.lit(False).alias("is_new")).unionByName(found)
+        best = _best(found, k).checkpoint()
+        first, last = last, 2 * last
+        if first >= n_pivots:
+            break
+        improved = best.filter("is_new").select("symbol_id").distinct()
+        asking = units.join(improved, "symbol_id", "left_semi")
+        if improved.isEmpty():
+            if truth is None:
+                truth = _best(search(sample, 0, n_pivots), k).select("symbol_id", "neighbor_id").checkpoint()
+            if truth.join(best.select("symbol_id", "neighbor_id"), ["symbol_id", "neighbor_id"]).count() >= recall * truth.count():
+                break
+            asking = units
+    return best.select("symbol_id", "neighbor_id", F.col("rank").cast("int").alias("rank"), "cosine")

@@ -129,6 +129,41 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert hits / (30 * 5) >= 0.9
 
 
+def test_approximate_neighbours_keep_their_recall_on_many_series(spark, monkeypatch):
+    """Made-up prices that share a market movement; candidates are a small share of all pairs."""
+    import numpy as np
+
+    rng, n, days = np.random.default_rng(5), 4000, 60
+    groups = rng.normal(0, 0.5, (40, days))[rng.integers(0, 40, n)]
+    prices = np.abs(100 + 2 * np.cumsum(rng.normal(0, 1, days)) + np.cumsum(rng.normal(0, 1, (n, days)) + groups, axis=1)) + 1
+    prices[3000:3100] = prices[0]  # copies tie
+    norms = np.linalg.norm(prices, axis=1)
+    rows = [(i, i, prices[i].tolist(), True, float(norms[i])) for i in range(n)]
+    vectors = spark.createDataFrame(rows, "symbol_id bigint, pos bigint, vec array<double>, complete boolean, norm double").repartition(8)
+    monkeypatch.setattr(neighbors, "MAX_CELL", 500)
+    compared, search = spark.sparkContext.accumulator(0), neighbors._search
+
+    def counted(k):
+        plain = search(k)
+
+        def run(asking, members):
+            compared.add(len(asking) * len(members))
+            return plain(asking, members)
+
+        return run
+
+    monkeypatch.setattr(neighbors, "_search", counted)
+    found = {(r.symbol_id, r.neighbor_id) for r in neighbors.approximate_neighbors(vectors, n).collect()}
+    units = prices / norms[:, None]
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, -1)
+    usual = [i for i in range(1, n) if not 3000 <= i < 3100]
+    best = np.argsort(-cosines[usual], axis=1)[:, :5]
+    assert np.mean([(i, j) in found for i, row in zip(usual, best.tolist()) for j in row]) >= 0.9
+    assert {j for i, j in found if i == 3050} == {0, 3000, 3001, 3002, 3003}
+    assert compared.value < 0.6 * n * n
+
+
 def test_kmeans_groups_series_by_shape(spark, scratch):
     # Made-up prices: three rising series at different levels and three falling ones.
     up = {sid: [level * (1 + 0.1 * t) for t in range(6)] for sid, level in ((0, 1.0), (1, 50.0), (2, 7.0))}
