@@ -21,7 +21,7 @@ from simtide.session import job_dir, read_table
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
 # A capitalised part of a name, double names and particles included, or an initial.
-NAME_PART = r"(?:(?:von|van|der|den|de|del|di|da|la|le) ){0,3}\p{Lu}(?:\.(?= ?\p{Lu})|(?:\p{L}+|(?=['’]))(?:['’-]\p{Lu}\p{L}+)*)"
+NAME_PART = r"(?:(?:von|van|der|den|de|del|di|da|la|le) ){0,3}\p{Lu}(?:\.(?= ?\p{Lu})|(?:\p{L}+|(?=['’]))(?:['’-]\p{Lu}\p{L}+)*+)"
 # Phone numbers: international ones in the common and in any other grouping, then national ones with an area code or a leading zero.
 PHONES = [
     r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{3,4}(?!\d)",
@@ -29,14 +29,15 @@ PHONES = [
     r"(?<![\w+./-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w|[.-]\d)",
     r"(?<![\w+./-])(?!\d\d[ ./-]\d\d[ ./-]\d{4}(?!\d))(?=\(?\d(?:[ ()./-]{0,2}\d){8})\(?0\d{1,4}\)?[ ./-]{1,2}\d{2,8}(?:[ .-]\d{2,4}){0,4}(?!\w|[.-]\d)",
 ]
-# Entity types and their patterns; none matches an empty string.
+# Entity types and their patterns; none matches an empty string. Repeated groups are possessive or
+# bounded, as Java's matcher needs stack for every other repetition.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}",
     "phone": "|".join(PHONES),
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "number": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\w)",
     "secret": r"(?<!\w)[0-9A-Fa-f]{32,}(?!\w)",
-    "name": rf"(?<!\w)(?:{FEMALE}|{MALE})\.? {NAME_PART}(?: ?{NAME_PART})*",
+    "name": rf"(?<!\w)(?:{FEMALE}|{MALE})\.? {NAME_PART}(?: ?{NAME_PART})*+",
 }
 ENTITY = "|".join(PATTERNS.values())
 SEPARATORS = " ()./-"
@@ -82,6 +83,12 @@ def _redrawn(text: Column, seed: Column, hexadecimal: bool = False) -> Column:
     return F.array_join(F.transform(F.split(text, ""), redraw), "")
 
 
+def _mail_domain(entity: Column) -> Column:
+    """A domain that is reserved, so nobody's: that of the original's ending, or one below ``.example``."""
+    ending = F.lower(F.substring_index(entity, ".", -1))
+    return F.when(ending.isin("com", "net", "org"), F.concat(F.lit("example."), ending)).otherwise(F.concat(ending, F.lit(".example")))
+
+
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """The surrogate that ``key`` gives to ``entity`` at this ``attempt``."""
     drawn = F.xxhash64(F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), normalised(entity)), 256))
@@ -103,7 +110,7 @@ def _surrogate(entity: Column, attempt: Column, seed: Column) -> Column:
                         F.when(attempt > 6, _redrawn(F.lit("xxxxxx"), seed)).otherwise(""))
         name = F.when((script == s) & (gender == g), F.concat(_pick(names, seed), tail)).otherwise(name)
     return (
-        F.when(entity.contains("@"), F.concat(_redrawn(F.substring_index(entity, "@", 1), seed), F.when(attempt > 3, _redrawn(F.lit("x00000000"), seed)).otherwise(""), F.lit("@example."), F.substring_index(entity, ".", -1)))
+        F.when(entity.contains("@"), F.concat(_redrawn(F.substring_index(entity, "@", 1), seed), F.when(attempt > 3, _redrawn(F.lit("x00000000"), seed)).otherwise(""), F.lit("@"), _mail_domain(entity)))
         .when(entity.startswith("+"), F.concat(country, _redrawn(F.substring(entity, F.length(country) + 1, F.length(entity)), seed)))
         .when(entity.rlike(IP_ADDRESS), F.concat_ws(".", F.lit("10"), *octets))
         .when(entity.rlike(r"^[0-9A-Fa-f]{32,}$"), _redrawn(entity, seed, hexadecimal=True))
@@ -153,14 +160,16 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text", id_c
     redrawn = redrawn_entities(occurrences.select("entity").distinct(), key)
     # A document's own exceptions as a map: bounded by the document. Written first, so that Spark knows the size.
     occurrences.join(redrawn, "entity").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts")).write.parquet(exceptions)
-    known = spark.read.parquet(exceptions).select(F.col("id").alias("redrawn_id"), F.col("attempts").alias("redrawn_attempts"))
-    joined = docs.join(known, F.col(id_col).eqNullSafe(F.col("redrawn_id")), "left").withColumn("found_entities", found)
-    replaced = F.transform("found_entities", lambda e: surrogate(e, F.coalesce(F.element_at("redrawn_attempts", normalised(e)), F.lit(0)), key))
-    between = F.split(text, ENTITY, -1)
+    known = spark.read.parquet(exceptions).select(F.col("id").alias("known_id"), "attempts")
+    # The input's columns travel in a struct, where their names can't clash with those used here.
+    rows = docs.select(F.struct(*names).alias("row"), F.col(id_col).alias("id"), text.alias("text"), found.alias("found"))
+    joined = rows.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left")
+    replaced = F.transform("found", lambda e: surrogate(e, F.coalesce(F.element_at("attempts", normalised(e)), F.lit(0)), key))
+    between = F.split("text", ENTITY, -1)
     whole = F.array_join(F.zip_with(between, F.concat(replaced, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     return joined.select(
-        *(F.when(F.col("found_entities").isNotNull(), whole).otherwise(text).alias(c) if c == text_col else F.col(c) for c in names),
-        F.when(F.col("found_entities").isNotNull(), F.size("found_entities")).otherwise(0).cast("long").alias("n_replaced"),
+        *(F.when(F.col("found").isNotNull(), whole).otherwise(F.col("text")).alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in names),
+        F.when(F.col("found").isNotNull(), F.size("found")).otherwise(0).cast("long").alias("n_replaced"),
     )
 
 

@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 
 from simtide.llm.text_kernels import Powers, mix, prefix_hashes, span_hashes, text_blocks
 from simtide.session import job_dir, read_table
+from simtide.sources.files import numbered_rows
 
 LENGTH = 400
+# Document ids up to this size are told apart as they are.
+MAX_ID = 1 << 42
 GRAM = 32
 MANY_RUNS = 4096
 SORTED_BYTES = 3 << 20
@@ -205,6 +208,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     otherwise all copies go. Copies may overlap and lie in one document, and never cross
     documents. Null texts are empty. Rows that repeat an id and its text are one document.
     """
+    if not docs.filter(~F.col("doc_id").between(-MAX_ID, MAX_ID)).isEmpty():
+        # Such ids have no room for the bits added below, so their places in the order stand in for them.
+        ids = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id")).distinct()
+        numbers = numbered_rows(ids, ["id"], job_dir(docs.sparkSession, "document_ids"), "number")
+        numbered = docs.join(numbers, F.col("doc_id") == F.col("id"), "left").select(F.col("number").alias("doc_id"), "text")
+        cleaned = remove_repeats(numbered, length, keep_first)
+        return cleaned.join(numbers, F.col("doc_id") == F.col("number"), "left").select(F.col("id").alias("doc_id"), *cleaned.columns[1:])
     text_hash = F.xxhash64("text")
     # Ordered by document id; the low bits tell apart texts with the same id, or without one.
     uid = F.coalesce(F.shiftleft("doc_id", 20), F.lit(-(1 << 62)) + F.pmod(text_hash, F.lit(1 << 60)) * 2) + F.pmod(text_hash, F.lit(1 << 20))
@@ -233,6 +243,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """All ``documents`` without any passage of 400 bytes that also occurs elsewhere: sizes and digests."""
+    """All ``documents`` without any passage of 400 bytes that also occurs elsewhere: sizes, digests and texts.
+
+    Where a cut leaves part of a character, ``text`` has a replacement character.
+    """
     kept = remove_repeats(read_table(spark, root, "documents"), keep_first=False)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from simtide.llm import byte_bpe, chat_format, decontaminate, ngram_join, pii, quality, repeats, toxicity
 from simtide.llm.calibration import isotonic
@@ -212,3 +213,24 @@ def test_quality_on_held_out_documents(spark):
 def test_isotonic_pools_falling_shares():
     x, y = isotonic(np.array([1.0, 2, 3]), np.array([0.0, 8, 5]), np.array([10.0, 10, 10]))
     assert x.tolist() == [1, 2.5] and y[0] < y[1]
+
+
+def test_repeats_of_documents_with_large_ids(spark):
+    passage, big = prose(random.Random(4), 200), (1 << 50) + 1
+    rows = [(big, f"a{passage}"), (big + 1, f"b{passage}"), (-big, "short"), (None, f"c{passage}"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(docs).collect()}
+    assert found.keys() == {big, big + 1, -big, None, 7}
+    # Without an id a document comes first, so the others lose their copies.
+    assert (found[None], found[big], found[big + 1], found[-big], found[7]) == (f"c{passage}", "a", "b", "short", "")
+
+
+def test_private_data_in_very_long_chains_and_clashing_columns(spark):
+    """Made-up names and addresses; a table may have columns named like internal ones."""
+    words = " ".join(["Muster"] * 50_000)
+    rows = [(1, f"Mr {words}", "kept", 5), (2, "x@" + "a." * 5000 + "com", "kept", 6), (3, "eva@firma.de", "kept", 7), (4, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found string, known_id int").withColumn("attempts", F.lit(1)).withColumn("row", F.lit(2)).withColumn("id", F.lit(3))
+    found = {r["doc_id"]: r for r in pii.replace_private_data(docs, "key").collect()}
+    assert "Muster" not in found[1]["text"] and len(found[1]["text"]) < 40
+    assert re.fullmatch(r"[a-z]{3}@de\.example", found[3]["text"]) and found[4]["text"] is None
+    assert [tuple(found[i])[2:7] for i in (1, 2, 3)] == [("kept", known, 1, 2, 3) for known in (5, 6, 7)]
