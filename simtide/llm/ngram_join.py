@@ -4,7 +4,9 @@ The join is exact and uses adaptive multi-match prefixes. All shingles have one
 order, rare ones first, and documents meet at the first shingles of both. How many of them
 a pair must share before it is verified follows from the sizes and the prefix lengths. A
 document whose prefix reaches frequent shingles, and so would meet many candidates, takes
-a longer prefix, which asks for correspondingly more shared shingles.
+a longer prefix, which asks for correspondingly more shared shingles. Documents of about the
+same size must share more than a document and a much smaller one, so for them a shorter part of
+both prefixes will do.
 
 Frequencies are estimated from a table of counters of fixed size that covers every
 shingle of every document; they only set the order, never what is compared.
@@ -200,25 +202,38 @@ def cross_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
     spark = sets.sparkSession
     postings = (
         sets.select("doc_id", "n", "prefix").dropDuplicates(["doc_id"]).join(components, "doc_id")
-        .select(F.explode("prefix").alias("token"), "doc_id", "component", F.col("n").cast("int").alias("n"), (F.col("n") - F.size("prefix")).cast("int").alias("rest"))
+        .select(F.posexplode("prefix").alias("at", "token"), "doc_id", "component", F.col("n").cast("int").alias("n"), (F.col("n") - F.size("prefix")).cast("int").alias("rest"))
     )
     path = f"{job_dir(spark, 'ngram')}/postings"
     # Similar documents are in the same size class or in neighbouring ones.
     size = F.floor(F.log("n") / math.log(1.01 * max(100 / percent, 1.25))).cast("int")
     shared_postings(postings).withColumn("size", size).write.parquet(path)
     shared = spark.read.parquet(path)
+    # Similar sets share at least this part of the sum of their sizes.
+    part = percent / (100 + percent)
+    # A shingle counts for a pair only if it comes early enough in both prefixes: ``at < n - common + matches``.
+    # ``reach`` has the terms of one side, so that whole components can be told apart by their smallest values.
+    reach = F.col("at") - F.col("n") * (1 - part)
     # Components that meet at a shingle first, then their documents: no pair within a component is ever made.
-    there = shared.select("token", "size", "component").distinct()
-    larger = there.select("token", F.col("size").alias("size_a"), F.col("component").alias("component_a"), F.col("size").alias("class"))
-    smaller = there.select("token", F.col("size").alias("size_b"), F.col("component").alias("component_b"), F.explode(F.array("size", F.col("size") + 1)).alias("class"))
-    meet = larger.join(smaller, ["token", "class"]).filter("component_a < component_b OR (component_a > component_b AND size_a > size_b)").drop("class")
-    a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "component", "doc_id", "n", "rest"))) for side in "ab")
+    there = shared.groupBy("token", "size", "component").agg(F.min(reach).alias("reach"), F.min("n").alias("least"))
+    larger = there.select("token", *(F.col(c).alias(f"{c}_a") for c in ("size", "component", "reach", "least")), F.col("size").alias("class"))
+    smaller = there.select("token", *(F.col(c).alias(f"{c}_b") for c in ("size", "component", "reach", "least")), F.explode(F.array("size", F.col("size") + 1)).alias("class"))
+    meet = (
+        larger.join(smaller, ["token", "class"])
+        .filter("component_a < component_b OR (component_a > component_b AND size_a > size_b)")
+        .filter((F.col("reach_a") + F.col("least_b") * part <= MAX_MATCHES) & (F.col("reach_b") + F.col("least_a") * part <= MAX_MATCHES))
+        .select("token", "size_a", "component_a", "size_b", "component_b", "least_b")
+    )
+    a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "component", "doc_id", "n", "rest", "at"))) for side in "ab")
+    common = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
     # Shingles that two documents share outside both prefixes all come after the end of the prefix that
     # ends first, so there are at most as many as that document has left.
-    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent)) - F.greatest("rest_a", "rest_b")
+    needed = F.least(common - F.greatest("rest_a", "rest_b"), F.lit(MAX_MATCHES))
     return (
-        meet.join(a, ["token", "size_a", "component_a"]).join(b, ["token", "size_b", "component_b"])
+        meet.join(a, ["token", "size_a", "component_a"]).filter(F.col("at_a") - F.col("n_a") * (1 - part) + F.col("least_b") * part <= MAX_MATCHES)
+        .join(b, ["token", "size_b", "component_b"])
         .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        .filter((F.col("at_a") < F.col("n_a") - common + needed) & (F.col("at_b") < F.col("n_b") - common + needed))
         .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), needed.alias("needed"))
         .agg(F.count("*").alias("shared")).filter("shared >= needed").select("a", "b")
     )
