@@ -6,17 +6,25 @@ on the client address: each address has at most one row per server, so the join
 on ``ip`` is never skewed (a shared proxy seen by ``s`` servers yields
 ``s(s-1)/2`` rows, bounded by the server domain), and the joined rows are summed
 by a partial aggregation in the same stage, so only per-task pair sums are
-shuffled.
+shuffled. For a large server domain, :func:`blocked_pair_scores` keeps addresses
+that very many servers see out of that join.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from simtide.operators.blockjoin import ordered_blocks
 from simtide.session import ensure_checkpoint_dir
 
 DEFAULT_THRESHOLD = 3000
+# An address seen by more servers than this is scored in matrix blocks.
+WIDE_ADDRESS = 1024
+SERVER_BLOCK = 512
+ADDRESS_SLICE = 4096
 
 
 def _shared(counts: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -50,6 +58,44 @@ def pair_scores(counts: DataFrame) -> DataFrame:
     )
 
 
+def _multiply(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Scores and shared addresses of all servers ``sid_a < sid_b`` of two blocks, as one matrix product."""
+    addresses = np.intersect1d(left["ip"], right["ip"])
+    sides = []
+    for rows, sid in ((left, "sid_a"), (right, "sid_b")):
+        rows = rows[rows["ip"].isin(addresses)]
+        servers, line = np.unique(rows[sid], return_inverse=True)
+        matrix = np.zeros((len(servers), len(addresses)), np.int64)
+        matrix[line, np.searchsorted(addresses, rows["ip"])] = rows["n"]
+        sides.append((servers, matrix))
+    (a, counts_a), (b, counts_b) = sides
+    shared = (counts_a > 0).astype(np.float64) @ (counts_b > 0).astype(np.float64).T
+    i, j = np.nonzero((shared > 0) & (a[:, None] < b[None, :]))
+    return pd.DataFrame({"sid_a": a[i], "sid_b": b[j], "score": (counts_a @ counts_b.T)[i, j], "n_shared": shared[i, j].astype(np.int64)})
+
+
+def blocked_pair_scores(counts: DataFrame, num_keys: int, wide: int = WIDE_ADDRESS, block: int = SERVER_BLOCK) -> DataFrame:
+    """The rows of :func:`pair_scores` for servers ``0..num_keys-1``, when addresses may be seen by very many of them.
+
+    An address seen by ``s`` servers makes ``s(s-1)/2`` rows in one task of a join. Those seen
+    by more than ``wide`` servers are taken together instead: each task multiplies the counts of
+    two blocks of servers for a slice of these addresses, and returns sums only. ``counts`` is
+    read several times, so pass a stored table.
+    """
+    spread = counts.groupBy("ip").agg(F.count("*").alias("servers")).filter(F.col("servers") > wide).select("ip")
+    slices = max(1, -(-spread.count() // ADDRESS_SLICE))
+    heavy = counts.join(spread, "ip", "left_semi").withColumn("_slice", F.pmod(F.xxhash64("ip"), F.lit(slices)))
+    # Aliases give both sides columns of their own, which the co-grouping needs.
+    left, right = (heavy.select(F.col("sid").alias(sid), *(F.col(c).alias(c) for c in ("ip", "n", "_slice"))) for sid in ("sid_a", "sid_b"))
+    left, right = ordered_blocks(left, right, "sid_a", "sid_b", num_keys, max_block=block)
+    keys = ["_lb", "_rb", "_slice"]
+    products = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_multiply, "sid_a int, sid_b int, score bigint, n_shared bigint")
+    return (
+        pair_scores(counts.join(spread, "ip", "left_anti")).unionByName(products)
+        .groupBy("sid_a", "sid_b").agg(F.sum("score").alias("score"), F.sum("n_shared").alias("n_shared"))
+    )
+
+
 def score_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """How scores change when the counts ``new`` are added to ``earlier``: ``sid_a, sid_b, score``.
 

@@ -82,8 +82,16 @@ def ip_server_fanout(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -
 
 
 def server_pair_scores(spark: SparkSession, root: str, num_keys: int = NUM_KEYS) -> DataFrame:
-    """Exact overlap score and shared-address count of every pair sharing a client."""
-    return pairs.pair_scores(_counts(spark, root, num_keys))
+    """Exact overlap score and shared-address count of every pair sharing a client.
+
+    Only a domain of more than ``pairs.WIDE_ADDRESS`` servers can have addresses that need matrix blocks.
+    """
+    counts = _counts(spark, root, num_keys)
+    if num_keys <= pairs.WIDE_ADDRESS:
+        return pairs.pair_scores(counts)
+    path = f"{job_dir(spark, 'server_pair_scores')}/counts"
+    counts.write.parquet(path)
+    return pairs.blocked_pair_scores(spark.read.parquet(path), num_keys)
 
 
 def server_pairs_all(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from simtide.functions.ranking import ordered_rank
 from simtide.operators.blockjoin import all_pairs, ordered_pairs
+from simtide.operators.pairs import blocked_pair_scores
+from simtide.plans.server_similarity import server_pair_scores
 
 
 @pytest.mark.parametrize("n,gap,block", [(1, 1, 4), (2, 1, 1), (17, 1, 3), (17, 2, 5), (40, 2, 64)])
@@ -34,3 +36,36 @@ def test_ordered_rank_equals_row_number(spark):
     for g in {g for g, _ in rows}:
         keys = sorted(k for gg, k in rows if gg == g)
         assert [got[(g, k)] for k in keys] == list(range(1, len(keys) + 1))
+
+
+@pytest.mark.parametrize("wide,block", [(0, 3), (6, 4), (1000, 4)])
+def test_blocked_scores_equal_brute_force(spark, wide, block):
+    rng = random.Random(11)
+    counts = {(sid, ip): rng.randint(1, 2**28) for sid in range(20) for ip in range(-3, 12) if rng.random() < (ip + 4) / 16}
+    df = spark.createDataFrame([(s, ip, n) for (s, ip), n in counts.items()], "sid int, ip int, n long")
+    got = {(r.sid_a, r.sid_b): (r.score, r.n_shared) for r in blocked_pair_scores(df, 20, wide, block).collect()}
+    want = {}
+    for (a, ip), n in counts.items():
+        for b in range(a + 1, 20):
+            if (b, ip) in counts:
+                score, shared = want.get((a, b), (0, 0))
+                want[a, b] = (score + n * counts[b, ip], shared + 1)
+    assert got == want
+    assert blocked_pair_scores(df.limit(0), 20, wide, block).count() == 0
+
+
+def test_an_address_on_very_many_servers_is_spread_over_tasks(spark):
+    """One address on 3,000 servers: most pairs share it alone, and all are found."""
+    df = spark.range(3000).select(F.col("id").cast("int").alias("sid"), F.lit(7).alias("ip"), (F.col("id") % 5 + 1).alias("n"))
+    scores = blocked_pair_scores(df, 3000)
+    found = scores.agg(F.count("*"), F.sum("score"), F.max("n_shared")).first()
+    counts = [i % 5 + 1 for i in range(3000)]
+    assert tuple(found) == (3000 * 2999 // 2, (sum(counts) ** 2 - sum(n * n for n in counts)) // 2, 1)
+
+
+def test_pair_scores_of_a_large_domain(spark, small_root):
+    """A larger domain admits more servers and leaves the scores of the others as they are."""
+    many = server_pair_scores(spark, small_root, num_keys=2000)
+    few = server_pair_scores(spark, small_root)
+    assert many.schema.names == few.schema.names
+    assert sorted(many.filter("sid_b < 100").collect()) == sorted(few.collect())
