@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simtide.llm.row_streams import stream_rows
+from simtide.operators.blockjoin import met_blocks
 from simtide.session import job_dir
 
 # Largest blocks, and how many scores a task holds at once.
@@ -144,8 +145,13 @@ def hard_negatives(embeddings: DataFrame, is_anchor: Column, positives: int = 5,
     vectors = spark.read.parquet(f"{path}/vectors")
     none = F.array().cast("array<long>").alias("positives")
     rows = _packed(vectors.select("*", none), ROW_BLOCK, f"{path}/rows").select(
-        F.col("block").alias("row_block"), "labels_held", *(F.col(c).alias(f"row_{c}") for c in ("ids", "labels", "vectors"))
+        F.col("block").alias("row_block"), F.col("labels_held").alias("row_labels_held"), *(F.col(c).alias(f"row_{c}") for c in ("ids", "labels", "vectors"))
     )
+    row_blocks = rows.count()
+
+    def meeting(blocks: DataFrame) -> DataFrame:
+        return met_blocks(rows, F.xxhash64("row_block"), row_blocks, blocks)
+
     anchors = vectors.filter(is_anchor)
     held = ("ids", "labels", "vectors", "positives", "row_ids", "row_labels", "row_vectors")
 
@@ -154,9 +160,8 @@ def hard_negatives(embeddings: DataFrame, is_anchor: Column, positives: int = 5,
 
     # Only blocks with a label in common can hold positives.
     first = _packed(anchors.select("*", none), ANCHOR_BLOCK, f"{path}/anchors")
-    common = first.select("block", F.explode("labels_held").alias("label")).join(rows.select("row_block", F.explode("labels_held").alias("label")), "label")
-    meeting = first.join(common.select("block", "row_block").distinct(), "block").join(rows, "row_block")
-    ranked = _by_anchor(stream_rows(meeting.select(*held), _score_blocks(same_label), PAIR_SCHEMA))
+    common = meeting(first).filter(F.arrays_overlap("labels_held", "row_labels_held"))
+    ranked = _by_anchor(stream_rows(common.select(*held), _score_blocks(same_label), PAIR_SCHEMA))
 
     def take(pairs: Iterator[tuple]) -> Iterator[tuple]:
         for _, own in groupby(pairs, key=lambda pair: pair[0]):
@@ -175,10 +180,5 @@ def hard_negatives(embeddings: DataFrame, is_anchor: Column, positives: int = 5,
     tops = found.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list("score").alias("tops"))
     padded = F.transform(F.sequence(F.lit(0), F.lit(positives - 1)), lambda i: F.coalesce(F.get("tops", i), F.get("tops", F.lit(0))))
     second = _packed(anchors.join(tops, "vec_id").select("vec_id", "label", "vector", padded.alias("positives")), ANCHOR_BLOCK, f"{path}/windows")
-    # Every anchor block goes once to each of as many groups as there are row blocks.
-    groups = max(rows.count(), 1)
-    meeting = second.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(
-        rows.withColumn("group", F.pmod(F.xxhash64("row_block"), F.lit(groups)).cast("int")), "group"
-    )
-    candidates = stream_rows(meeting.select(*held), _score_blocks(in_a_window), PAIR_SCHEMA)
+    candidates = stream_rows(meeting(second).select(*held), _score_blocks(in_a_window), PAIR_SCHEMA)
     return stream_rows(_by_anchor(found.unionByName(candidates)), _windows(negatives, percent), MINED_SCHEMA)

@@ -52,3 +52,10 @@ def test_nothing_to_mine(spark):
     assert mined(spark, [], F.lit(True)) == []
     assert mined(spark, [(1, [1.0], 0, "x"), (2, [1.0], 1, "x")], F.lit(True)) == []
     assert mined(spark, [(1, [1.0], 0, "x"), (2, [1.0], 0, "x"), (3, [1.0], 1, "x")], F.col("vec_id") > 5) == []
+
+
+def test_blocks_are_not_broadcast(spark):
+    rows = [(i, [float(i % 7), 1.0], i % 2, "x") for i in range(40)]
+    found = H.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
