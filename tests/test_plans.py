@@ -44,3 +44,9 @@ def test_keyword_filter_reaches_the_scan(spark, small_root):
 def test_word_count_aggregates_partially_before_the_shuffle(spark, small_root):
     text = plan_text(chat.chat_word_count(spark, small_root))
     assert "partial_count" in text
+
+
+@pytest.mark.parametrize("fn", [series.adjacent_triple_scores, series.full_triple_search])
+def test_triples_leave_their_tasks_in_batches(spark, small_root, fn):
+    text = plan_text(fn(spark, small_root))
+    assert "MapInArrow" in text and "CoGroup" not in text
