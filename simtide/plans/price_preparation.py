@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from simtide.operators.triples import adjacent_triples
 from simtide.plans.feeds import FEED_FIELDS_CTE
-from simtide.plans.series import wide_closes
 from simtide.session import ensure_checkpoint_dir, job_dir, read_table
 from simtide.sources import closes as C
 from simtide.sources import feeds as fd
@@ -172,14 +171,12 @@ def wide_file_triple_search(spark: SparkSession, root: str, tau: float = 0.8) ->
     The file has a row per trading date and a column ``symbol_<id>`` per symbol. Triples with
     an empty or infinite price or a zero norm are left out.
     """
-    loads = read_table(spark, root, "daily_closes")
-    ids = sorted(r.symbol_id for r in loads.select("symbol_id").distinct().collect())  # the file's header
     path = f"{job_dir(spark, 'wide_file_triple_search')}/closes"
-    wide = wide_closes(loads, {i: f"symbol_{i}" for i in ids})
-    files.write_whole_csv(wide, path, ["trade_date"])
+    header, lines = C.wide_lines(read_table(spark, root, "daily_closes"))
+    files.write_lines(header, lines, path, ["trade_date"])
     ensure_checkpoint_dir(spark)
     vectors = C.wide_file_vectors(spark.read.text(path), "trade_date").withColumn(
         "symbol_id", F.regexp_extract("name", "([0-9-]+)$", 1).cast("bigint")
     ).checkpoint()
-    found = adjacent_triples(vectors, len(ids), ("max",), keep=("symbol_id",), at_least=tau)
+    found = adjacent_triples(vectors, vectors.count(), ("max",), keep=("symbol_id",), at_least=tau)
     return found.select("ordinal", *(F.col(f"symbol_id_{s}").alias(f"sym_{s}") for s in "ijk"), F.col("cos_max").alias("score"))

@@ -6,6 +6,7 @@ import glob
 from helpers import rows_of, table
 from simtide.plans import price_preparation, series
 from simtide.session import work_dir
+from simtide.sources import closes as C
 
 CLOSES = "symbol_id bigint, trade_date date, close double, volume bigint, revision int, loaded_at timestamp"
 
@@ -30,3 +31,13 @@ def test_repeated_tickers_and_unusable_prices(spark, scratch):
     found = price_preparation.wide_file_triple_search(spark, scratch).orderBy("ordinal").collect()
     assert [(r.sym_i, r.sym_j, r.sym_k) for r in found] == [(1, 2, 3), (1, 2, 4), (2, 3, 4)]
     assert glob.glob(f"{work_dir(spark)}/simtide/wide_file_triple_search/*/closes/part-*")
+
+
+def test_wide_lines_have_a_cell_for_every_symbol(spark):
+    day, now = dt.date(2025, 1, 2), dt.datetime(2025, 1, 3)
+    rows = [(s, day, float(s), 1, 1, now) for s in range(2, 2999)] + [(1, day, None, 1, 1, now), (2999, day, float("nan"), 1, 1, now), (3000, day + dt.timedelta(1), 0.5, 1, 1, now)]
+    header, lines = C.wide_lines(spark.createDataFrame(rows, CLOSES))
+    assert header.first().value == ",".join(["trade_date", *(f"symbol_{s}" for s in range(1, 3001))])
+    first, second = (r.value for r in lines.orderBy("trade_date").collect())
+    assert first == ",".join(["2025-01-02", "", *(f"{s}.0" for s in range(2, 2999)), "", ""])
+    assert second == "2025-01-03" + "," * 3000 + "0.5"
