@@ -17,6 +17,8 @@ hot server or client.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,17 +30,30 @@ OUTCOMES = ("blank", "bad_sid", "sid_out_of_domain", "bad_ip", "valid")
 
 DEFAULT_NUM_KEYS = 100
 
+# How many lines a task de-duplicates at most, on average.
+TASK_LINES = 1_000_000
+
 
-def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
+def distinct_by(df: DataFrame, keys: list[str], n_rows: int = 0) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are identical copies.
 
     Keys are almost all unique, so a map-side partial aggregation would hash
     every row and remove little; hash-partitioning on the keys first lets the
-    de-duplication run once, after the single shuffle.
+    de-duplication run once, after the single shuffle. Tables of ``n_rows`` that are
+    large for the session's number of shuffle partitions are dealt to more of them, as
+    each task holds its keys in memory.
     """
+    parts = math.ceil(n_rows / TASK_LINES)
+    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(parts, *keys).dropDuplicates(keys)
     return df.repartition(*keys).dropDuplicates(keys)
 
 
+def _n_rows(lines: DataFrame) -> int:
+    """The rows of a stored table, which its files' footers tell; 0 for a stream."""
+    return 0 if lines.isStreaming else lines.count()
+
+
 def int_field(field: Column) -> Column:
     """A text field as INT, or NULL when it is not a plain 32-bit integer."""
     return F.when(field.rlike(INT_FIELD_PATTERN), field.try_cast("int"))
@@ -78,6 +93,7 @@ def parsed_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             "line_id", "sid", "ip", *keep
         ),
         ["line_id"],
+        _n_rows(lines),
     )
 
 
@@ -105,6 +121,7 @@ def validation_summary(lines: DataFrame, num_keys: int = DEFAULT_NUM_KEYS) -> Da
         .withColumn("outcome", outcome(num_keys))
         .select("line_id", "outcome"),
         ["line_id"],
+        _n_rows(lines),
     )
     wide = distinct.agg(
         *[F.count_if(F.col("outcome") == o).cast("bigint").alias(o) for o in OUTCOMES]

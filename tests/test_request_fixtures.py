@@ -119,3 +119,11 @@ def test_fields_with_line_ends_are_no_integers(spark):
 def test_input_rows_ignore_blank_lines_and_copies(spark):
     lines = spark.createDataFrame([(1, "a"), (1, "a"), (2, ""), (3, "0,1")], "line_id bigint, line string")
     assert rl.input_row_count(lines).first().n_rows == 2
+
+
+def test_large_logs_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rl, "TASK_LINES", 10)
+    lines = spark.range(200).selectExpr("id % 100 AS line_id", "concat(id % 5, ',', id % 100) AS line")
+    parsed = rl.parsed_requests(lines)
+    assert parsed.rdd.getNumPartitions() == 20
+    assert parsed.count() == 100
