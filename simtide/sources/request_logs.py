@@ -39,12 +39,12 @@ def distinct_by(df: DataFrame, keys: list[str], n_rows: int = 0) -> DataFrame:
 
     Keys are almost all unique, so a map-side partial aggregation would hash
     every row and remove little; hash-partitioning on the keys first lets the
-    de-duplication run once, after the single shuffle. Tables of ``n_rows`` that are
-    large for the session's number of shuffle partitions are dealt to more of them, as
-    each task holds its keys in memory.
+    de-duplication run once, after the single shuffle. Each task holds its keys in memory,
+    so tables of more than ``TASK_LINES`` rows (``n_rows``) are dealt to a number of tasks that
+    grows with them, which adaptive execution does not lower again.
     """
-    parts = math.ceil(n_rows / TASK_LINES)
-    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if n_rows > TASK_LINES:
+        parts = max(math.ceil(n_rows / TASK_LINES), df.sparkSession.sparkContext.defaultParallelism)
         return df.repartition(parts, *keys).dropDuplicates(keys)
     return df.repartition(*keys).dropDuplicates(keys)
 

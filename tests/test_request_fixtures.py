@@ -127,3 +127,12 @@ def test_large_logs_are_dealt_to_more_tasks(spark, monkeypatch):
     parsed = rl.parsed_requests(lines)
     assert parsed.rdd.getNumPartitions() == 20
     assert parsed.count() == 100
+
+
+def test_tasks_of_large_logs_are_not_merged_again(spark, monkeypatch):
+    """Also where the session has more shuffle partitions than the log needs, which adaptive execution merges."""
+    monkeypatch.setattr(rl, "TASK_LINES", 10)
+    lines = spark.range(60).selectExpr("id % 30 AS line_id", "concat(id % 5, ',', id % 30) AS line")
+    parsed = rl.parsed_requests(lines)
+    assert parsed.rdd.getNumPartitions() == 6
+    assert parsed.count() == 30
