@@ -2,7 +2,7 @@
 
 Only *usable* series take part: complete (no NULL element) with a non-zero
 norm. Each is scaled to unit length once, so a pair's cosine is one dot product.
-Pairs are enumerated by the block-partitioned join, and the top ``k`` per series
+Pairs are enumerated by blocks that meet as matrices, and the top ``k`` per series
 is chosen in two bounded steps: first within each block of candidate
 neighbours, then over the few survivors per series. The approximate search
 compares each series only with those near the same pivots.
@@ -11,13 +11,16 @@ compares each series only with those near the same pivots.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simtide.operators.blockjoin import all_blocks, ordered_pairs
+from simtide.operators.blockjoin import all_blocks, block_size, met_blocks
+from simtide.operators.triples import BLOCK, in_batches, read_block, series_blocks
 from simtide.session import ensure_checkpoint_dir
 
 
@@ -28,25 +31,33 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _unit_dot(a: str, b: str):
-    return F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda s, e: s + e)
-
-
-def pair_cosines(vectors: DataFrame, n: int) -> DataFrame:
-    """``symbol_a < symbol_b, cosine`` for every pair of usable series."""
-    units = unit_vectors(vectors)
-    a = units.select(F.col("symbol_id").alias("symbol_a"), F.col("pos").alias("pa"), F.col("u").alias("ua"))
-    b = units.select(F.col("symbol_id").alias("symbol_b"), F.col("pos").alias("pb"), F.col("u").alias("ub"))
-    return ordered_pairs(a, b, "pa", "pb", n, min_gap=1).select(
-        "symbol_a", "symbol_b", "pa", "pb", _unit_dot("ua", "ub").alias("cosine")
-    )
-
-
 def pairs_at_least(vectors: DataFrame, n: int, tau: float) -> DataFrame:
-    """Similarity join: usable pairs with cosine at least ``tau``."""
-    scored = pair_cosines(vectors, n)
-    barrier = scored.select("symbol_a", "symbol_b", F.explode(F.array("cosine")).alias("cosine"))
-    return barrier.filter(F.col("cosine") >= tau)
+    """Similarity join: ``symbol_a < symbol_b, cosine`` for usable pairs with cosine at least ``tau``.
+
+    Blocks of series meet as matrices. Cosines as close to ``tau`` as a matrix product may be off
+    are summed up again in the order of the dates.
+    """
+    size = block_size(n, 2 * vectors.sparkSession.sparkContext.defaultParallelism, BLOCK)
+    usable = vectors.filter(F.col("complete") & (F.col("norm") > 0))
+    left, right = (series_blocks(usable, size, name, ("symbol_id",)) for name in "ab")
+    met = met_blocks(right, F.col("b_block"), -(-n // size), left).filter("b_block >= a_block")
+    schema = pa.schema([("symbol_a", pa.int64()), ("symbol_b", pa.int64()), ("cosine", pa.float64())])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                (at_a, _, units_a), (at_b, _, units_b) = (read_block(batch, row, name) for name in "ab")
+                ids_a, ids_b = (batch.column(f"{name}_symbol_id")[row].values.to_numpy() for name in "ab")
+                cosines = units_a @ units_b.T
+                i, j = np.nonzero((cosines >= tau - ROUNDING) & (at_a[:, None] < at_b))
+                found = cosines[i, j]
+                close = np.flatnonzero(found < tau + ROUNDING)
+                for part in np.array_split(close, len(close) // BLOCK + 1):
+                    found[part] = np.cumsum(units_a[i[part]] * units_b[j[part]], axis=1)[:, -1]
+                kept = found >= tau
+                yield [ids_a[i[kept]], ids_b[j[kept]], found[kept]]
+
+    return met.drop("a_block", "b_block").mapInArrow(lambda batches: in_batches(pairs(batches), schema), "symbol_a bigint, symbol_b bigint, cosine double")
 
 
 # Pivots split the series into cells; their number grows with the square root of the table up to here.

@@ -1,11 +1,14 @@
 """All-pairs block joins and bounded ranks against brute force."""
 
+import functools
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from simtide.functions.ranking import ordered_rank
+from simtide.operators import neighbors
 from simtide.operators.blockjoin import all_pairs, ordered_pairs
 from simtide.operators.pairs import blocked_pair_scores
 from simtide.plans.server_similarity import server_pair_scores
@@ -69,3 +72,19 @@ def test_pair_scores_of_a_large_domain(spark, small_root):
     few = server_pair_scores(spark, small_root)
     assert many.schema.names == few.schema.names
     assert sorted(many.filter("sid_b < 100").collect()) == sorted(few.collect())
+
+
+def test_similar_pairs_at_the_threshold(spark):
+    """Made-up series, equal and scaled ones included, against sums in the order of the elements."""
+    rng = random.Random(4)
+    series = [[rng.choice((0.1, 0.3, 0.7)) for _ in range(3)] for _ in range(40)] + [[0.0] * 3, [1.0, None, 1.0]]
+    norms = [None if None in v else math.sqrt(sum(x * x for x in v)) for v in series]
+    rows = [(100 + p, p, v, norm is not None, norm) for p, (v, norm) in enumerate(zip(series, norms))]
+    vectors = spark.createDataFrame(rows, "symbol_id bigint, pos bigint, vec array<double>, complete boolean, norm double")
+    cosines = {}
+    for a in range(40):
+        for b in range(a + 1, 40):
+            cosines[100 + a, 100 + b] = functools.reduce(lambda s, xy: s + xy[0] / norms[a] * (xy[1] / norms[b]), zip(series[a], series[b]), 0.0)
+    tau = sorted(cosines.values())[len(cosines) // 2]
+    got = {(r.symbol_a, r.symbol_b) for r in neighbors.pairs_at_least(vectors, len(rows), tau).collect()}
+    assert got == {pair for pair, cosine in cosines.items() if cosine >= tau}

@@ -50,3 +50,8 @@ def test_word_count_aggregates_partially_before_the_shuffle(spark, small_root):
 def test_triples_leave_their_tasks_in_batches(spark, small_root, fn):
     text = plan_text(fn(spark, small_root))
     assert "MapInArrow" in text and "CoGroup" not in text
+
+
+def test_series_pairs_are_scored_as_matrices(spark, small_root):
+    text = plan_text(series.series_pair_cosine_at_least(spark, small_root))
+    assert "MapInArrow" in text and "zip_with" not in text
