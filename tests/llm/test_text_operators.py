@@ -133,6 +133,28 @@ def test_edited_benchmark_items_are_found_and_others_not(spark):
     assert decontaminate.find_items(docs, bench.limit(0)).count() == 0
 
 
+def test_items_with_edits_all_over_are_found_as_by_brute_force(spark):
+    """Made-up items with up to a fifth of their bytes changed, so that no run of 16 bytes is left, and some beyond that."""
+    rng = random.Random(12)
+    items = [prose(rng, n).lower().encode()[:size].decode(errors="ignore").strip() for n, size in ((9, 17), (12, 40), (20, 90), (40, 200), (90, 420))]
+    texts = ["", "x", items[0][2:-1], items[1] * 2]
+    for every in (4, 5, 6, 7, 9):
+        for item in items:
+            edited = "".join(c if i % every else rng.choice(["", "#", c + "~"]) for i, c in enumerate(item, 1))
+            texts.append(rng.choice(["", prose(rng, 30)]) + edited + rng.choice(["", prose(rng, 30)]))
+    expected = set()
+    plain = [decontaminate.normalised(np.frombuffer(t.encode(), np.uint8)).tobytes() for t in texts]
+    for d, text in enumerate(plain):
+        for i, item in enumerate(items):
+            edits, _ = decontaminate.closest_part(item.encode(), text)
+            if edits <= int(0.2 * len(item.encode())):
+                expected.add((d, i, edits))
+    assert len(expected) > 15
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in decontaminate.find_items(docs, bench).collect()} == expected
+
+
 def test_edit_distance():
     assert decontaminate.closest_part(b"kitten", b"xx sitting yy")[0] == 2
     assert decontaminate.closest_part(b"abc", b"") == (3, 0)
