@@ -237,6 +237,16 @@ def test_isotonic_pools_falling_shares():
     assert x.tolist() == [1, 2.5] and y[0] < y[1]
 
 
+def test_repeated_starts_equal_brute_force():
+    rng = np.random.default_rng(3)
+    for length in (1, 2, 3, 7, 8, 13, 40, 400):
+        pieces = [bytes(rng.integers(97, 99, size, np.uint8)) for size in (5, 0, 30, 12, 30)]
+        repeated, later = repeats.repeated_starts(pieces, length)
+        strings = [p[i : i + length] if i + length <= len(p) else None for p in pieces for i in range(len(p))]
+        assert repeated.tolist() == [s is not None and strings.count(s) > 1 for s in strings]
+        assert later.tolist() == [s is not None and s in strings[:i] for i, s in enumerate(strings)]
+
+
 def test_repeats_of_documents_with_large_ids(spark):
     passage, big = prose(random.Random(4), 200), (1 << 50) + 1
     rows = [(big, f"a{passage}"), (big + 1, f"b{passage}"), (-big, "short"), (None, f"c{passage}"), (7, None)]
