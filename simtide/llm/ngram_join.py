@@ -51,7 +51,7 @@ def frequency_levels(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0)):
                 tokens = np.concatenate([np.empty(0, np.uint64), *shingle_sets(data, offsets, width, powers)])
-                totals += np.bincount((tokens & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS).astype(np.uint32)
+                np.add.at(totals, (tokens & np.uint64(SLOTS - 1)).astype(np.int64), np.uint32(1))
         if totals.any():
             parts = totals.reshape(-1, SLICE)
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], ["slice", "counts"])

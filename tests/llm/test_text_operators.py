@@ -3,14 +3,17 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from simtide.llm import byte_bpe, chat_format, decontaminate, ngram_join, pii, quality, repeats, toxicity
 from simtide.llm.calibration import isotonic
+from simtide.llm.text_kernels import Powers, shingle_sets, text_blocks
 
 DOCS = "doc_id long, text string, extra string"
 
@@ -99,6 +102,17 @@ def test_ngram_join_equals_brute_force(spark):
     assert ngram_join.linked_documents(docs.limit(0)).count() == 0
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([prose(random.Random(i), 1000) for i in range(20)] * 50)
+    tracemalloc.start()
+    powers = Powers()
+    sets = [len(s) for _, _, data, offsets in text_blocks(texts) for s in shingle_sets(data, offsets, 5, powers)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sets == [996] * 1000
+    assert peak < 48 << 20
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeats_equal_brute_force(spark, keep_first):
     rng, length = random.Random(3), 40
